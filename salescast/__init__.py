@@ -17,3 +17,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run on executors (grouped pandas functions, the
+# workbook reader) are shipped with their code, so executors need not have
+# this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -228,3 +228,73 @@ SELECT CAST(isodow(date) AS INTEGER) AS day_of_week, CAST(count(*) AS BIGINT) AS
        avg(daily_revenue) AS avg_revenue, CAST(avg(num_transactions) AS DOUBLE) AS avg_transactions
 FROM filled GROUP BY 1"""
 )
+
+LATE_LINES_BY_DAY_SQL = (
+    _CLEAN
+    + """
+SELECT d AS date, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE loaded_at >= CAST(d + INTERVAL 2 DAY AS TIMESTAMP)) AS BIGINT) AS late_lines,
+       CAST(max(date_diff('day', d, CAST(loaded_at AS DATE))) AS INTEGER) AS max_delay_days
+FROM clean GROUP BY d"""
+)
+
+INVOICE_TOTALS_SQL = (
+    _CLEAN
+    + """
+SELECT InvoiceNo, min(d) AS invoice_date, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(Quantity) AS BIGINT) AS quantity, CAST(round(sum(v), 2) AS DOUBLE) AS total,
+       starts_with(InvoiceNo, 'C') AS cancellation
+FROM clean WHERE InvoiceNo IS NOT NULL GROUP BY InvoiceNo"""
+)
+
+MONTHLY_REVENUE_SQL = (
+    _CLEAN
+    + """
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, CAST(round(sum(v), 2) AS DOUBLE) AS revenue,
+       CAST(sum(Quantity) AS BIGINT) AS quantity,
+       CAST(count(DISTINCT InvoiceNo) + max(CASE WHEN InvoiceNo IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+         AS transactions,
+       CAST(count(DISTINCT d) AS BIGINT) AS active_days
+FROM clean GROUP BY 1"""
+)
+
+REVENUE_ROLLUP_SQL = (
+    _CLEAN
+    + """
+SELECT CASE grouping(Country, m) WHEN 0 THEN 'country_month' WHEN 1 THEN 'country'
+            WHEN 2 THEN 'month' ELSE 'all' END AS level,
+       Country, m AS month, CAST(round(sum(v), 2) AS DOUBLE) AS revenue,
+       CAST(sum(Quantity) AS BIGINT) AS quantity
+FROM (SELECT *, CAST(date_trunc('month', d) AS DATE) AS m FROM clean)
+GROUP BY CUBE (Country, m)"""
+)
+
+TOP_PRODUCTS_SQL = (
+    _CLEAN
+    + """,
+per_code AS (
+  SELECT upper(trim(StockCode)) AS stock_code, CAST(round(sum(v), 2) AS DOUBLE) AS revenue,
+         CAST(sum(Quantity) AS BIGINT) AS quantity, CAST(count(*) AS BIGINT) AS lines
+  FROM clean GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, stock_code) AS INTEGER) AS rank,
+       stock_code, revenue, quantity, lines
+FROM per_code ORDER BY revenue DESC, stock_code LIMIT 10"""
+)
+
+RETURNS_DAILY_SQL = (
+    _CLEAN
+    + """
+SELECT d AS date, CAST(count(*) FILTER (WHERE Quantity < 0) AS BIGINT) AS return_lines,
+       CAST(COALESCE(-sum(Quantity) FILTER (WHERE Quantity < 0), 0) AS BIGINT) AS returned_units,
+       COALESCE(-CAST(round(sum(v) FILTER (WHERE Quantity < 0), 2) AS DOUBLE), 0.0) AS return_value
+FROM clean GROUP BY d"""
+)
+
+GROWTH_PROBABILITY_SQL = """
+SELECT RunId, TRY_CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, prediction,
+       TRY_CAST(trim(CASE WHEN contains(probability, '[') AND contains(probability, ',')
+                          THEN string_split(trim(probability, '[]'), ',')[-1]
+                          ELSE probability END) AS DOUBLE) AS prob_growth
+FROM scored_days
+ORDER BY RunId, date"""
