@@ -23,39 +23,44 @@ SALE_TIME_FORMATS: tuple[str, ...] = (
     "yyyy-MM-dd'T'HH:mm:ss",
 )
 
-# Pattern letters understood by ``parse_sale_time``: the regex of each field
-# and the argument of ``make_timestamp_ntz`` it feeds.
+# Pattern letters understood by ``parse_sale_time``: the regex of each
+# fixed-width field, its width, and the ``make_timestamp_ntz`` argument it feeds.
 _FIELDS = {
-    "yyyy": (r"(\d{4})", "year"),
-    "MM": (r"(\d{2})", "month"),
-    "dd": (r"(\d{2})", "day"),
-    "HH": (r"([01]\d|2[0-3])", "hour"),
-    "mm": (r"([0-5]\d)", "minute"),
-    "ss": (r"([0-5]\d)", "second"),
+    "yyyy": (r"\d{4}", 4, "year"),
+    "MM": (r"\d{2}", 2, "month"),
+    "dd": (r"\d{2}", 2, "day"),
+    "HH": (r"(?:[01]\d|2[0-3])", 2, "hour"),
+    "mm": (r"[0-5]\d", 2, "minute"),
+    "ss": (r"[0-5]\d", 2, "second"),
 }
 _TOKEN = re.compile(r"yyyy|MM|dd|HH|mm|ss|'[^']*'|.", re.S)
 
 
-def _format_regex(fmt: str) -> tuple[str, list[str]]:
-    """Translate a fixed-width datetime pattern into an anchored regex.
+def _format_layout(fmt: str) -> tuple[str, dict[str, tuple[int, int]]]:
+    """Translate a fixed-width datetime pattern into an anchored regex and the
+    1-based position and width of each timestamp part.
 
-    Returns the regex and, in group order, the timestamp part of each group.
     Only two-digit fields and four-digit years are supported, which is what
-    the accepted sale-time formats use.
+    the accepted sale-time formats use; every field therefore sits at a fixed
+    offset, and a matching text can be cut with ``substring``.
     """
     parts: list[str] = []
-    fields: list[str] = []
+    fields: dict[str, tuple[int, int]] = {}
+    offset = 1
     for tok in _TOKEN.findall(fmt):
         if tok in _FIELDS:
-            rx, name = _FIELDS[tok]
+            rx, width, name = _FIELDS[tok]
             parts.append(rx)
-            fields.append(name)
+            fields[name] = (offset, width)
+            offset += width
         elif tok.startswith("'") and tok.endswith("'") and len(tok) >= 2:
             parts.append(re.escape(tok[1:-1]))
+            offset += len(tok) - 2
         elif tok.isalpha():
             raise ValueError(f"unsupported pattern letter {tok!r} in {fmt!r}")
         else:
             parts.append(re.escape(tok))
+            offset += len(tok)
     for needed in ("year", "month", "day"):
         if needed not in fields:
             raise ValueError(f"format {fmt!r} lacks a {needed} field")
@@ -63,16 +68,21 @@ def _format_regex(fmt: str) -> tuple[str, list[str]]:
 
 
 def _parse_one(text: Column, fmt: str) -> Column:
-    regex, fields = _format_regex(fmt)
-    part = {name: F.regexp_extract(text, regex, i + 1).cast("int") for i, name in enumerate(fields)}
-    zero = F.lit(0)
+    regex, fields = _format_layout(fmt)
+
+    def part(name: str) -> Column:
+        if name not in fields:
+            return F.lit(0)
+        pos, width = fields[name]
+        return F.substring(text, pos, width).cast("int")
+
     ts = F.try_make_timestamp_ntz(
-        part["year"],
-        part["month"],
-        part["day"],
-        part.get("hour", zero),
-        part.get("minute", zero),
-        part.get("second", zero).cast("decimal(8,6)"),
+        part("year"),
+        part("month"),
+        part("day"),
+        part("hour"),
+        part("minute"),
+        part("second").cast("decimal(8,6)"),
     )
     return F.when(text.rlike(regex), ts)
 

@@ -89,23 +89,40 @@ def create_daily_store(spark: SparkSession, store_dir: str, raw_lines: DataFrame
     _publish_daily(spark, store_dir)
 
 
-def merge_into_daily_store(spark: SparkSession, store_dir: str, raw_lines: DataFrame) -> None:
-    """Upsert a batch of raw lines by (date, delivered file, invoice).
+def partials_exist(spark: SparkSession, store_dir: str) -> bool:
+    """Whether the store already holds partials."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(partials_path(store_dir))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path))
+
+
+def merge_partials(spark: SparkSession, store_dir: str, batch: DataFrame) -> DataFrame:
+    """Upsert partial rows by (date, delivered file, invoice); returns the
+    dates that changed.
 
     Only the batch's dates are read and rewritten. The merged partitions are
     checkpointed before the overwrite, since a job may not overwrite the
     files it is reading.
     """
-    batch = line_partials(raw_lines)
-    dates = batch.select("date").distinct()
+    batch = materialize(batch)
+    dates = materialize(batch.select("date").distinct())
+    if not partials_exist(spark, store_dir):
+        _write_partials(batch, store_dir)
+        return dates
     stored = read_partials(spark, store_dir).join(dates, "date", "left_semi")
     key_cond = None
     for k in PARTIAL_KEY:
         c = stored[k].eqNullSafe(batch[k])
         key_cond = c if key_cond is None else key_cond & c
     untouched = stored.join(batch, key_cond, "left_anti")
-    merged = materialize(untouched.unionByName(batch))
-    _write_partials(merged, store_dir)
+    _write_partials(materialize(untouched.unionByName(batch)), store_dir)
+    return dates
+
+
+def merge_into_daily_store(spark: SparkSession, store_dir: str, raw_lines: DataFrame) -> None:
+    """Upsert a batch of raw lines into the store and republish its daily table."""
+    merge_partials(spark, store_dir, line_partials(raw_lines))
     _publish_daily(spark, store_dir)
 
 
