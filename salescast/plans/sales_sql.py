@@ -298,3 +298,13 @@ SELECT RunId, TRY_CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, predicti
                           ELSE probability END) AS DOUBLE) AS prob_growth
 FROM scored_days
 ORDER BY RunId, date"""
+
+SCAN_INVOICE_LINES_SQL = "SELECT * FROM invoice_lines"
+
+PUBLISH_CLEAN_LINES_SQL = (
+    _CLEAN
+    + """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       source_file, loaded_at, InvoiceDateParsed, TotalPrice, d AS sale_date
+FROM clean"""
+)

@@ -24,13 +24,16 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
     With a schema the header only names the columns and no inference pass is
     made; without one the types are inferred, as the batch job's CSV branch
-    does. Quoted text may span lines, and empty quoted text stays empty
-    rather than NULL.
+    does. Quoted text may span lines. An empty field reads as NULL, while an
+    empty quoted field (``""``) reads as empty text: the NULL marker is set
+    to a character that never appears in text, so only a truly missing value
+    becomes NULL.
     """
     reader = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", "\u0000")
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("mode", "FAILFAST")
     )

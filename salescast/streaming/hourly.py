@@ -45,25 +45,33 @@ _STATE_SCHEMA = T.StructType(
 )
 
 
-def counted_lines(lines: DataFrame, lateness_hours: int = 48) -> DataFrame:
-    """Clean lines with their hour, exact value and closing time, keeping
-    only lines loaded before their hour's end plus ``lateness_hours``."""
+def hour_lines(lines: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """Clean lines with their hour, exact value (units of 1/10,000), arrival
+    time and the time their hour closes (its end plus ``lateness_hours``)."""
     clean = clean_sales(lines)
     start = F.date_trunc("hour", F.col("InvoiceDateParsed")).cast("timestamp_ntz")
     close = start + F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
-    return (
-        clean.select(
-            start.alias("window_start"),
-            (line_value("Quantity", "UnitPrice") * 10000).cast("bigint").alias("value_e4"),
-            F.col("loaded_at"),
-            close.alias("close_at"),
-        )
-        .filter(F.col("loaded_at") < F.col("close_at"))
-        .withColumn("close_ms", F.unix_millis(F.col("close_at").cast("timestamp")))
-        .withColumn("arrival", F.col("loaded_at").cast("timestamp"))
+    return clean.select(
+        start.alias("window_start"),
+        (line_value("Quantity", "UnitPrice") * 10000).cast("bigint").alias("value_e4"),
+        F.col("loaded_at"),
+        close.alias("close_at"),
+        F.unix_millis(close.cast("timestamp")).alias("close_ms"),
+        F.col("loaded_at").cast("timestamp").alias("arrival"),
     )
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """Lines loaded before their hour closes.
+
+    The predicate mentions the arrival column, so the optimizer keeps it
+    above the watermark: every arrival, counted or not, then advances the
+    watermark. A filter on ``loaded_at`` alone would be pushed below it.
+    """
+    on_time = F.when(F.col("arrival").isNotNull(), F.col("loaded_at") < F.col("close_at"))
+    return rows.filter(F.coalesce(on_time, F.lit(False)))
+
+
 def _cents(value_e4: int) -> float:
     return float((Decimal(value_e4) / Decimal(10000)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
@@ -85,9 +93,21 @@ def _hour_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     yield
 
 
+def hourly_revenue_batch(lines: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """The same hourly figures computed over a bounded table of raw lines."""
+    rows = counted(hour_lines(lines, lateness_hours))
+    return rows.groupBy("window_start").agg(
+        (F.sum("value_e4").cast("decimal(38,0)") / F.lit(10000)).alias("__v"), F.count(F.lit(1)).alias("lines")
+    ).select("window_start", F.round("__v", 2).cast("double").alias("revenue"), "lines")
+
+
 def hourly_revenue(lines: DataFrame, lateness_hours: int = 48, arrival_slack: str = "2 hours") -> DataFrame:
-    """Streaming hourly revenue rows, each emitted once its window is final."""
-    rows = counted_lines(lines, lateness_hours).withWatermark("arrival", arrival_slack)
+    """Streaming hourly revenue rows, each emitted once its window is final.
+
+    The watermark follows the arrival of every line, counted or not, so a
+    window closes as soon as the feed has moved past its closing time.
+    """
+    rows = counted(hour_lines(lines, lateness_hours).withWatermark("arrival", arrival_slack))
     return rows.groupBy("window_start").applyInPandasWithState(
         _hour_state,
         HOURLY_SCHEMA,
