@@ -167,3 +167,34 @@ def late_lines_by_day(clean: DataFrame, late_after_days: int = 2) -> DataFrame:
             F.max("delay").cast("int").alias("max_delay_days"),
         )
     )
+
+
+def category_monthly_revenue(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, units and lines per catalog category and month.
+
+    Lines match the catalog by stock code, trimmed and upper-cased; lines
+    without a match fall in the NULL category. Lines are reduced to
+    (code, month) partial sums before the join, so the join sees one row per
+    code and month rather than one per line, and the optimizer may broadcast
+    the catalog, whose size it measures.
+    """
+    partial = (
+        clean.select(
+            stock_code_key().alias("__code"),
+            F.trunc(F.to_date("InvoiceDateParsed"), "month").alias("month"),
+            F.col("Quantity").alias("q"),
+            line_value("Quantity", "UnitPrice").alias("v"),
+        )
+        .groupBy("__code", "month")
+        .agg(F.sum("v").alias("v"), F.sum("q").alias("q"), F.count(F.lit(1)).alias("n"))
+    )
+    catalog = products.select(F.col("StockCode").alias("__code"), "Category")
+    return (
+        partial.join(catalog, "__code", "left")
+        .groupBy("Category", "month")
+        .agg(
+            money(F.sum("v")).alias("revenue"),
+            F.sum("q").cast("bigint").alias("quantity"),
+            F.sum("n").cast("bigint").alias("lines"),
+        )
+    )

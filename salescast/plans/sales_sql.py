@@ -308,3 +308,13 @@ SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, Cust
        source_file, loaded_at, InvoiceDateParsed, TotalPrice, d AS sale_date
 FROM clean"""
 )
+
+CATEGORY_MONTHLY_REVENUE_SQL = (
+    _CLEAN
+    + """
+SELECT p.Category, CAST(date_trunc('month', c.d) AS DATE) AS month,
+       CAST(round(sum(c.v), 2) AS DOUBLE) AS revenue, CAST(sum(c.Quantity) AS BIGINT) AS quantity,
+       CAST(count(*) AS BIGINT) AS lines
+FROM clean c LEFT JOIN products p ON upper(trim(c.StockCode)) = p.StockCode
+GROUP BY 1, 2"""
+)

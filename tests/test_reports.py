@@ -96,3 +96,15 @@ def test_heavy_hitters_bounds(spark, medium_dir):
         assert abs(est - exact[code]) <= 0.001 * total
     hottest = max(exact, key=exact.get)
     assert hottest in got
+
+
+def test_category_monthly_revenue_matches_sql(spark, small_dir):
+    assert_matches_sql(reports.category_monthly_revenue(spark, small_dir), small_dir, sql.CATEGORY_MONTHLY_REVENUE_SQL)
+
+
+def test_approx_monthly_transactions_within_bounds(spark, medium_dir):
+    approx = {r["month"]: r["approx_transactions"] for r in reports.approx_monthly_transactions(spark, medium_dir).collect()}
+    exact = {r["month"]: r["transactions"] for r in reports.monthly_revenue(spark, medium_dir).collect()}
+    assert approx.keys() == exact.keys()
+    for month, n in exact.items():
+        assert abs(approx[month] - n) <= max(0.05 * n, 0.0), month
