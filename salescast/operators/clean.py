@@ -3,8 +3,9 @@
 Cleaning binds the date, quantity and price roles by name, parses the sale
 time, coerces the measures and keeps lines with a sale time, a non-zero
 quantity and a non-negative price. Returns (negative quantities), zero prices
-and repeated lines stay. Every step is a projection or a filter, so cleaning
-fuses into the scan's whole-stage code and never shuffles.
+and repeated lines stay. Every step is a projection, a filter or a one-row
+generator, so cleaning fuses into the scan's whole-stage code and never
+shuffles.
 """
 
 from __future__ import annotations
@@ -32,15 +33,27 @@ _QTY = "__qty"
 _PRICE = "__price"
 
 
-def _with_coerced(df: DataFrame, roles: SalesRoles, formats: Sequence[str]) -> DataFrame:
+def _with_coerced(df: DataFrame, roles: SalesRoles, formats: Sequence[str], measures_first: bool = False) -> DataFrame:
+    """Adds the coerced sale time, quantity and price as scratch columns.
+
+    The sale time comes out of a one-element ``explode``. A filter on a
+    generator's output stays above the generator, so the parse runs once per
+    row; computed in a plain projection, the optimizer would push a later
+    ``IS NOT NULL`` filter below it and evaluate the parse twice. With
+    ``measures_first`` the cheap quantity and price tests run before the
+    parse, which then only sees lines that can still be kept.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns(
+    measured = df.withColumns(
         {
-            _TS: sale_time(F.col(roles.date), types[roles.date], formats),
             _QTY: quantity_value(F.col(roles.quantity), types[roles.quantity]),
             _PRICE: price_value(F.col(roles.price), types[roles.price]),
         }
     )
+    if measures_first:
+        measured = measured.filter((F.col(_QTY) != 0) & (F.col(_PRICE) >= 0))
+    ts = sale_time(F.col(roles.date), types[roles.date], formats)
+    return measured.select("*", F.explode(F.array(ts)).alias(_TS))
 
 
 def drop_reason(ts: Column, quantity: Column, price: Column) -> Column:
@@ -65,8 +78,7 @@ def clean_sales(
     columns pass through unchanged.
     """
     roles = roles or resolve_roles(df.schema)
-    coerced = _with_coerced(df, roles, formats)
-    kept = coerced.filter(F.col(_TS).isNotNull() & (F.col(_QTY) != 0) & (F.col(_PRICE) >= 0))
+    kept = _with_coerced(df, roles, formats, measures_first=True).filter(F.col(_TS).isNotNull())
     return kept.withColumns(
         {
             "InvoiceDateParsed": F.col(_TS),
@@ -192,8 +204,7 @@ def standard_lines(
     cast to text, so a numeric receipt id becomes its decimal digits.
     """
     roles = roles or resolve_roles(df.schema)
-    coerced = _with_coerced(df, roles, formats)
-    kept = coerced.filter(F.col(_TS).isNotNull() & (F.col(_QTY) != 0) & (F.col(_PRICE) >= 0))
+    kept = _with_coerced(df, roles, formats, measures_first=True).filter(F.col(_TS).isNotNull())
     return kept.select(
         F.lit(source).alias("source"),
         F.col(invoice).cast("string").alias("invoice"),
