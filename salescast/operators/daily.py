@@ -80,6 +80,11 @@ def daily_totals(
     )
 
 
+def series_window(keys: Sequence[str] = ()) -> Window:
+    """Rows of one series in date order."""
+    return Window.partitionBy(*keys).orderBy("date")
+
+
 def series_bounds(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """First and last day of each series; no rows for an empty input."""
     return daily.groupBy(*keys).agg(F.min("date").alias("min_date"), F.max("date").alias("max_date")).filter(
@@ -102,45 +107,44 @@ def future_spine(bounds: DataFrame, horizon: int = 30, keys: Sequence[str] = ())
     )
 
 
+def _with_following_gap(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each day row followed by the empty days up to its series' next day.
+
+    Every row emits ``__day`` for its own date and for each day before the
+    next row's date (the last row emits only itself). The spine therefore
+    comes from the day rows alone: no bounds aggregate, no second pass over
+    the lines that produced them, and no join.
+    """
+    with_next = daily.withColumn("__next", F.lead("date").over(series_window(keys)))
+    last = F.coalesce(F.date_sub("__next", 1), F.col("date"))
+    return with_next.select("*", F.explode(F.sequence(F.col("date"), last)).alias("__day")).drop("__next")
+
+
 def gap_fill(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Daily totals on every spine day, with zeros on days without sales.
 
-    The spine is unioned with the totals and re-aggregated per key and day
-    rather than joined, which keeps NULL keys (one series of their own) and
-    needs a single shuffle of day rows.
+    Built from the day rows in one window pass (see ``_with_following_gap``),
+    which keeps NULL keys as a series of their own.
     """
-    spine = date_spine(series_bounds(daily, keys), keys).select(
+    spread = _with_following_gap(daily.select(*keys, "date", *DAILY_MEASURES), keys)
+    own = F.col("__day") == F.col("date")
+    return spread.select(
         *keys,
-        "date",
-        F.lit(0.0).alias("daily_revenue"),
-        F.lit(0).cast("bigint").alias("daily_quantity"),
-        F.lit(0).cast("bigint").alias("num_transactions"),
-    )
-    return (
-        daily.select(*keys, "date", *DAILY_MEASURES)
-        .unionByName(spine)
-        .groupBy(*keys, "date")
-        .agg(
-            F.sum("daily_revenue").alias("daily_revenue"),
-            F.sum("daily_quantity").cast("bigint").alias("daily_quantity"),
-            F.sum("num_transactions").cast("bigint").alias("num_transactions"),
-        )
+        F.col("__day").alias("date"),
+        F.when(own, F.col("daily_revenue")).otherwise(F.lit(0.0)).alias("daily_revenue"),
+        F.when(own, F.col("daily_quantity")).otherwise(F.lit(0)).cast("bigint").alias("daily_quantity"),
+        F.when(own, F.col("num_transactions")).otherwise(F.lit(0)).cast("bigint").alias("num_transactions"),
     )
 
 
 def missing_days(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Spine days without any sale, with their weekday."""
-    spine = date_spine(series_bounds(daily, keys), keys)
-    return spine.join(daily.select(*keys, "date"), [*keys, "date"], "left_anti").select(
-        *keys, "date", iso_weekday("date").alias("day_of_week")
+    spread = _with_following_gap(daily.select(*keys, "date"), keys)
+    return spread.filter(F.col("__day") != F.col("date")).select(
+        *keys, F.col("__day").alias("date"), iso_weekday("__day").alias("day_of_week")
     )
 
 
-def series_window(keys: Sequence[str] = ()) -> Window:
-    """Rows of one series in date order."""
-    return Window.partitionBy(*keys).orderBy("date")
-
-
 def add_features(
     filled: DataFrame,
     keys: Sequence[str] = (),
