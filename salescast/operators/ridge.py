@@ -8,20 +8,21 @@ training label mean. That is the solution MLlib's normal-equation solver
 gives for a ``StandardScaler`` + ``LinearRegression(regParam=reg)`` pipeline.
 
 Because the solution only needs means, deviations and covariances, one
-``groupBy(keys).agg`` computes them for any number of series in a single
-distributed pass (Spark's covariance aggregates are numerically stable and
-merge partial results), and each key's small system is solved by NumPy in a
-``mapInPandas`` task. Nothing but a few dozen numbers per key ever leaves the
-aggregation, so thousands of shop or product models cost one job.
+window-and-aggregate pass computes them for any number of series (sums of
+products of centred values, merged across tasks like any sum), and each
+key's small system is solved by NumPy in a ``mapInPandas`` task. Nothing
+but a few dozen numbers per key ever leaves the aggregation, so thousands of
+shop or product models cost one job.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,38 +53,54 @@ def ridge_statistics(
     label: str,
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Per-key training statistics: one row of means, deviations and covariances."""
+    """Per-key training statistics: one row of means and centred cross-products.
+
+    Each row is first centred on its key's means, read with an unordered
+    window over the key; the aggregate then sums plain products of centred
+    values. Sums of centred products are as stable as a one-pass covariance,
+    and much cheaper to evaluate than dozens of covariance aggregates. The
+    aggregate groups by the window's own partitioning, so it adds no shuffle.
+    """
+    columns = [*features, label]
+    by_key = Window.partitionBy(*keys)
+    centred = train.select(
+        *keys,
+        F.count(F.lit(1)).over(by_key).alias("__n"),
+        *[F.avg(c).over(by_key).alias(f"__mean_{i}") for i, c in enumerate(columns)],
+        *[(F.col(c) - F.avg(c).over(by_key)).alias(f"__d{i}") for i, c in enumerate(columns)],
+    )
+    k = len(features)
     aggs: list[Column] = [
-        F.count(F.lit(1)).alias("__n"),
-        F.avg(label).alias("__y_mean"),
-        F.stddev_pop(label).alias("__y_sd"),
+        F.first("__n").alias("__n"),
+        F.first(f"__mean_{k}").alias("__y_mean"),
+        F.sum(F.col(f"__d{k}") * F.col(f"__d{k}")).alias("__syy"),
     ]
-    for i, f in enumerate(features):
+    for i in range(k):
         aggs += [
-            F.avg(f).alias(f"__m{i}"),
-            F.stddev_samp(f).alias(f"__s{i}"),
-            F.covar_pop(f, label).alias(f"__cy{i}"),
+            F.first(f"__mean_{i}").alias(f"__m{i}"),
+            F.sum(F.col(f"__d{i}") * F.col(f"__d{k}")).alias(f"__sy{i}"),
         ]
-        for j in range(i, len(features)):
-            aggs.append(F.covar_pop(f, features[j]).alias(f"__c{i}_{j}"))
-    return train.groupBy(*keys).agg(*aggs)
+        for j in range(i, k):
+            aggs.append(F.sum(F.col(f"__d{i}") * F.col(f"__d{j}")).alias(f"__s{i}_{j}"))
+    return centred.groupBy(*keys).agg(*aggs)
 
 
-def _solve_row(row: pd.Series, k: int, reg_param: float) -> tuple[float, list[float | None], list[float | None], list[float]]:
+def _solve_row(row: pd.Series, k: int, reg_param: float) -> tuple[float, list, list, list[float]]:
+    n = float(row["__n"])
     means = [row[f"__m{i}"] for i in range(k)]
-    sds = [row[f"__s{i}"] for i in range(k)]
+    sds = [math.sqrt(max(row[f"__s{i}_{i}"], 0.0) / (n - 1)) if n > 1 else None for i in range(k)]
     coef = [0.0] * k
-    y_sd = row["__y_sd"]
-    active = [i for i in range(k) if sds[i] is not None and np.isfinite(sds[i]) and sds[i] > 0]
-    if active and y_sd is not None and np.isfinite(y_sd) and y_sd > 0:
+    y_sd = math.sqrt(max(row["__syy"], 0.0) / n) if n > 0 else None
+    active = [i for i in range(k) if sds[i] is not None and sds[i] > 0]
+    if active and y_sd is not None and y_sd > 0:
         m = len(active)
         cov = np.empty((m, m))
         rhs = np.empty(m)
         for a, i in enumerate(active):
-            rhs[a] = row[f"__cy{i}"] / sds[i]
+            rhs[a] = row[f"__sy{i}"] / n / sds[i]
             for b, j in enumerate(active):
                 lo, hi = min(i, j), max(i, j)
-                cov[a, b] = row[f"__c{lo}_{hi}"] / (sds[i] * sds[j])
+                cov[a, b] = row[f"__s{lo}_{hi}"] / n / (sds[i] * sds[j])
         system = cov + np.diag(np.diag(cov)) * (reg_param / y_sd)
         try:
             solution = np.linalg.solve(system, rhs)
