@@ -30,7 +30,7 @@ from salescast.sources.files import (
     sink_csv,
     write_series_metadata,
 )
-from salescast.sources.tables import table_path, work_dir
+from salescast.sources.tables import path_exists, table_path, work_dir
 
 DAILY_SALES = "daily_sales"
 LR_TEST_PREDICTIONS = "lr_test_predictions"
@@ -114,13 +114,6 @@ def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     return scan_csv(spark, _path(output_dir, name), RESULT_SCHEMAS[name])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def result_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
     """Presence, row count and date range of each result table of a run.
 
@@ -128,7 +121,7 @@ def result_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
     """
     parts = []
     for name in RESULT_TABLES:
-        if _exists(spark, _path(output_dir, name)):
+        if path_exists(spark, _path(output_dir, name)):
             parts.append(
                 read_result(spark, output_dir, name).agg(
                     F.lit(name).alias("name"),

@@ -25,6 +25,7 @@ from salescast.functions.parsing import line_value, money
 from salescast.operators.clean import clean_sales
 from salescast.operators.daily import daily_features, distinct_with_null
 from salescast.plans.common import materialize
+from salescast.sources.tables import path_exists
 
 PARTIALS_SCHEMA = "source_file string, invoice string, value decimal(38,4), quantity bigint, date date"
 PARTIAL_KEY = ("date", "source_file", "invoice")
@@ -91,10 +92,7 @@ def create_daily_store(spark: SparkSession, store_dir: str, raw_lines: DataFrame
 
 def partials_exist(spark: SparkSession, store_dir: str) -> bool:
     """Whether the store already holds partials."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(partials_path(store_dir))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    return path_exists(spark, partials_path(store_dir))
 
 
 def merge_partials(spark: SparkSession, store_dir: str, batch: DataFrame) -> DataFrame:

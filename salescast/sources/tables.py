@@ -25,8 +25,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _context(spark: SparkSession):
+    """The session's ``SparkContext``, or None where the session has none
+    (a remote Spark Connect session)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,7 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     there the driver and the executors share one disk; on a cluster a missing
     setting is an error.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -45,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not _is_local(spark):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
@@ -53,6 +63,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can read."""
+    sc = _context(spark)
+    if sc is not None:
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+    try:
+        spark.read.format("binaryFile").load(path).limit(1).collect()
+        return True
+    except Exception:
+        return False
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """Path of a new folder for one run of job ``name`` under the checkpoint root.
 
