@@ -185,10 +185,6 @@ def duplicate_lines(df: DataFrame) -> DataFrame:
     )
 
 
-# Columns of the source-independent line table.
-UNIFIED_COLUMNS = ("source", "invoice", "stock_code", "store_id", "ts", "quantity", "unit_price", "total_price")
-
-
 def standard_lines(
     df: DataFrame,
     source: str,

@@ -12,21 +12,6 @@ from salescast.plans.common import INVOICE_LINES, STORE_ORDERS, clean_lines, raw
 from salescast.sources.files import publish_partitioned
 from salescast.sources.tables import read_table, work_dir
 
-CLEAN_COLUMNS = (
-    "InvoiceNo",
-    "StockCode",
-    "Description",
-    "Quantity",
-    "InvoiceDate",
-    "UnitPrice",
-    "CustomerID",
-    "Country",
-    "source_file",
-    "loaded_at",
-    "InvoiceDateParsed",
-    "TotalPrice",
-)
-
 
 def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, dated and priced invoice lines; undated, zero-quantity and

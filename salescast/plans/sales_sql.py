@@ -318,3 +318,35 @@ SELECT p.Category, CAST(date_trunc('month', c.d) AS DATE) AS month,
 FROM clean c LEFT JOIN products p ON upper(trim(c.StockCode)) = p.StockCode
 GROUP BY 1, 2"""
 )
+
+LINE_TOTAL_SQL = _CLEAN + "\nSELECT InvoiceNo, Quantity, UnitPrice, TotalPrice FROM clean"
+
+DROP_UNDATED_SQL = (
+    "WITH "
+    + _COERCED.strip()
+    + """
+SELECT InvoiceNo, InvoiceDate, __ts AS InvoiceDateParsed, __q AS Quantity, __p AS UnitPrice
+FROM coerced WHERE __ts IS NOT NULL"""
+)
+
+FILTER_VALID_LINES_SQL = DROP_UNDATED_SQL + " AND __q <> 0 AND __p >= 0"
+
+SERIES_LENGTH_SQL = (
+    _DAILY
+    + """
+SELECT CAST(count(*) AS BIGINT) AS n_days, CAST((count(*) * 4) // 5 AS BIGINT) AS train_days FROM filled"""
+)
+
+_FEATURE_TABLE = (
+    _DAILY
+    + ",\nfeatures AS ("
+    + _FEATURES.format(r3="2 PRECEDING AND CURRENT ROW", r7="6 PRECEDING AND CURRENT ROW")
+    + "\n)"
+)
+
+LAG_FEATURES_SQL = _FEATURE_TABLE + "\nSELECT date, daily_revenue, lag_1, lag_2, lag_3, lag_7 FROM features"
+ROLLING_MEANS_SQL = _FEATURE_TABLE + "\nSELECT date, daily_revenue, rolling_avg_3, rolling_avg_7 FROM features"
+SORT_BY_DATE_SQL = _FEATURE_TABLE + "\nSELECT * FROM features ORDER BY date"
+DAY_INDEX_SQL = _FEATURE_TABLE + "\nSELECT date, day_index FROM features"
+CALENDAR_MONTH_SQL = _FEATURE_TABLE + "\nSELECT date, month FROM features"
+ISO_WEEKDAY_SQL = _FEATURE_TABLE + "\nSELECT date, day_of_week FROM features"

@@ -145,10 +145,6 @@ def test_measure_coercion(spark):
     assert [r[0] for r in df.select(price_value("p")).collect()] == [e for _, e in prices]
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
-
-
 def test_column_resolution(spark):
     def roles(ddl):
         schema = spark.createDataFrame([], ddl).schema

@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators import daily as daily_ops
 from salescast.operators import forecast as forecast_ops
 from salescast.operators import models
 from salescast.operators.ridge import REVENUE_FEATURES, fit_ridge, predict_ridge

@@ -9,7 +9,6 @@ import io
 import os
 import zipfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from salescast.operators.daily import daily_features, daily_totals
