@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -80,7 +80,7 @@ texts = st.one_of(
 )
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.large_base_example])
 @given(st.lists(texts, min_size=300, max_size=300))
 def test_parser_agrees_with_python(spark, samples):
     df = spark.createDataFrame([(s,) for s in samples], "s string")
