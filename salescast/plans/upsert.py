@@ -11,9 +11,12 @@ merged by key, so
   rewrites just the affected dates),
 * merging the same batch again replaces its rows with equal rows and leaves
   the store unchanged,
-* the daily feature table is rebuilt from the partials' day totals, which are
-  a few thousand rows however large the feed grows; features of affected and
-  later days change, the spine widens as new days arrive.
+* only the changed days' totals are recomputed from their partials (the read
+  is pruned to those date partitions) and written over their partitions of a
+  day-totals table, so a merge never re-reads the whole history;
+* the daily feature table is rebuilt from the day totals, a few thousand rows
+  however large the feed grows; features of affected and later days change,
+  and the spine widens as new days arrive.
 """
 
 from __future__ import annotations
@@ -39,6 +42,13 @@ def daily_path(store_dir: str) -> str:
     return f"{store_dir.rstrip('/')}/daily_sales"
 
 
+def totals_path(store_dir: str) -> str:
+    return f"{store_dir.rstrip('/')}/day_totals"
+
+
+DAY_TOTALS_SCHEMA = "daily_revenue double, daily_quantity bigint, num_transactions bigint, date date"
+
+
 def line_partials(raw_lines: DataFrame, batch_key: str = "source_file") -> DataFrame:
     """Exact value and units per (sale date, delivered file, invoice) of raw lines."""
     clean = clean_sales(raw_lines)
@@ -79,14 +89,37 @@ def daily_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def refresh_day_totals(spark: SparkSession, store_dir: str, changed: DataFrame, target: str) -> None:
+    """Recompute the changed days' totals from their partials and write them
+    over those days' partitions of ``target``."""
+    partials = read_partials(spark, store_dir).join(changed, "date", "left_semi")
+    (
+        daily_from_partials(partials)
+        .select("daily_revenue", "daily_quantity", "num_transactions", "date")
+        .hint("rebalance", "date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(target)
+    )
+
+
+def read_day_totals(spark: SparkSession, target: str) -> DataFrame:
+    """A day-totals table: one row per date."""
+    return spark.read.schema(DAY_TOTALS_SCHEMA).parquet(target).select(
+        "date", "daily_revenue", "daily_quantity", "num_transactions"
+    )
+
+
 def _publish_daily(spark: SparkSession, store_dir: str) -> None:
-    table = daily_features(daily_from_partials(read_partials(spark, store_dir)))
+    table = daily_features(read_day_totals(spark, totals_path(store_dir)))
     table.coalesce(1).write.mode("overwrite").parquet(daily_path(store_dir))
 
 
 def create_daily_store(spark: SparkSession, store_dir: str, raw_lines: DataFrame) -> None:
     """Build a store from an initial set of raw lines and write its daily table."""
-    _write_partials(line_partials(raw_lines), store_dir)
+    changed = merge_partials(spark, store_dir, line_partials(raw_lines))
+    refresh_day_totals(spark, store_dir, changed, totals_path(store_dir))
     _publish_daily(spark, store_dir)
 
 
@@ -120,7 +153,8 @@ def merge_partials(spark: SparkSession, store_dir: str, batch: DataFrame) -> Dat
 
 def merge_into_daily_store(spark: SparkSession, store_dir: str, raw_lines: DataFrame) -> None:
     """Upsert a batch of raw lines into the store and republish its daily table."""
-    merge_partials(spark, store_dir, line_partials(raw_lines))
+    changed = merge_partials(spark, store_dir, line_partials(raw_lines))
+    refresh_day_totals(spark, store_dir, changed, totals_path(store_dir))
     _publish_daily(spark, store_dir)
 
 

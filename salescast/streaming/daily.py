@@ -16,25 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescast.plans.upsert import daily_from_partials, line_partials, merge_partials, read_partials
+from salescast.plans.upsert import line_partials, merge_partials, read_day_totals, refresh_day_totals
 from salescast.streaming.sources import INVOICE_LINES_SCHEMA, read_parquet_stream
 
-DAILY_TOTALS_SCHEMA = "daily_revenue double, daily_quantity bigint, num_transactions bigint, date date"
-
-
 def upsert_changed_days(batch: DataFrame, store_dir: str, output_dir: str) -> None:
     """Merge one batch of raw lines and rewrite the output rows of its days."""
     spark = batch.sparkSession
     changed = merge_partials(spark, store_dir, line_partials(batch))
-    totals = daily_from_partials(read_partials(spark, store_dir).join(changed, "date", "left_semi"))
-    (
-        totals.select("daily_revenue", "daily_quantity", "num_transactions", "date")
-        .repartition("date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(output_dir)
-    )
+    refresh_day_totals(spark, store_dir, changed, output_dir)
 
 
 def start_daily_totals(
@@ -59,6 +48,4 @@ def start_daily_totals(
 
 def read_daily_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The output table: one row per sale date."""
-    return spark.read.schema(DAILY_TOTALS_SCHEMA).parquet(output_dir).select(
-        "date", "daily_revenue", "daily_quantity", "num_transactions"
-    )
+    return read_day_totals(spark, output_dir)
