@@ -173,3 +173,20 @@ def test_rolling_backtest_folds(spark, small_dir):
         origin = n * (4 + k) // 10
         assert r["train_days"] == origin
         assert r["test_days"] == min(n, origin + 30) - origin
+
+
+def test_store_forecast_matches_per_shop_mllib_fit(spark, small_dir):
+    split = modeling.store_split(spark, small_dir)
+    sizes = {r["StoreId"]: r["n"] for r in split.groupBy("StoreId").agg(F.count(F.lit(1)).alias("n")).collect()}
+    shop = max(sizes, key=sizes.get)
+    mine = split.filter(F.col("StoreId") == shop)
+    model = modeling.fit_revenue(mine)
+    bounds = mine.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
+    expected = {r["date"]: r["prediction"] for r in modeling.forecast_with(model, bounds).collect()}
+    got = {
+        r["date"]: r["prediction"]
+        for r in modeling.store_forecast(spark, small_dir).filter(F.col("StoreId") == shop).collect()
+    }
+    assert got.keys() == expected.keys() and len(got) == 30
+    for day, value in expected.items():
+        assert got[day] == pytest.approx(value, rel=1e-6, abs=1e-6)
