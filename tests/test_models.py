@@ -190,3 +190,17 @@ def test_store_forecast_matches_per_shop_mllib_fit(spark, small_dir):
     assert got.keys() == expected.keys() and len(got) == 30
     for day, value in expected.items():
         assert got[day] == pytest.approx(value, rel=1e-6, abs=1e-6)
+
+
+def test_rolling_backtest_matches_per_fold_mllib_fits(spark, small_dir):
+    got = {r["fold"]: r for r in modeling.rolling_backtest(spark, small_dir).collect()}
+    numbered = modeling.split_days(spark, small_dir)
+    n = numbered.count()
+    for k in (1, 3, 5):
+        origin = n * (4 + k) // 10
+        train = numbered.filter(F.col("row_number") <= origin).withColumn("split", F.lit("train"))
+        test = numbered.filter((F.col("row_number") > origin) & (F.col("row_number") <= min(n, origin + 30)))
+        model = modeling.fit_revenue(train)
+        want = models.regression_metrics(modeling.score_revenue(model, test)).first()
+        assert got[k]["rmse"] == pytest.approx(want["rmse"], rel=1e-6)
+        assert got[k]["r2"] == pytest.approx(want["r2"], rel=1e-6, abs=1e-9)
