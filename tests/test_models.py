@@ -204,3 +204,23 @@ def test_rolling_backtest_matches_per_fold_mllib_fits(spark, small_dir):
         want = models.regression_metrics(modeling.score_revenue(model, test)).first()
         assert got[k]["rmse"] == pytest.approx(want["rmse"], rel=1e-6)
         assert got[k]["r2"] == pytest.approx(want["r2"], rel=1e-6, abs=1e-9)
+
+
+def test_pooled_model_matches_one_mllib_fit(spark, small_dir):
+    split = modeling.store_split(spark, small_dir)
+    model = modeling.fit_revenue(split)
+    scored = modeling.test_days(split).select("StoreId", "date", "daily_revenue")
+    want = {
+        r["StoreId"]: r
+        for r in models.regression_metrics(model.transform(modeling.test_days(split)), keys=("StoreId",)).collect()
+    }
+    got = {r["StoreId"]: r for r in modeling.pooled_revenue_model(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    counts = {r["StoreId"]: r["count"] for r in scored.groupBy("StoreId").count().collect()}
+    for shop, row in got.items():
+        assert row["test_days"] == counts[shop]
+        assert row["rmse"] == pytest.approx(want[shop]["rmse"], rel=1e-6)
+        if want[shop]["r2"] is None:
+            assert row["r2"] is None
+        else:
+            assert row["r2"] == pytest.approx(want[shop]["r2"], rel=1e-6, abs=1e-9)
