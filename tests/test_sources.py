@@ -176,3 +176,15 @@ def test_daily_store_upsert_is_idempotent(spark, scratch_dir):
     twice = sorted(tuple(r) for r in upsert.read_daily_store(spark, store).collect())
     direct = sorted(tuple(r) for r in daily_features(daily_totals(clean_sales(raw))).collect())
     assert once == twice == direct
+
+
+def test_every_source_format_gives_the_same_daily_table(spark, scratch_dir):
+    lines = spark.createDataFrame(RAW, RAW_SCHEMA)
+    files.write_csv(lines, os.path.join(scratch_dir, "sales.csv"))
+    lines.write.parquet(os.path.join(scratch_dir, "sales.parquet"))
+    lines.write.parquet(os.path.join(scratch_dir, "sales_dir"))
+    want = sorted(tuple(r) for r in daily_features(daily_totals(clean_sales(lines))).collect())
+    for name in ("sales.csv", "sales.parquet", "sales_dir"):
+        loaded = files.scan_auto(spark, os.path.join(scratch_dir, name))
+        got = sorted(tuple(r) for r in daily_features(daily_totals(clean_sales(loaded))).collect())
+        assert got == want, name
