@@ -224,3 +224,17 @@ def test_pooled_model_matches_one_mllib_fit(spark, small_dir):
             assert row["r2"] is None
         else:
             assert row["r2"] == pytest.approx(want[shop]["r2"], rel=1e-6, abs=1e-9)
+
+
+def test_keyed_recursive_forecast_equals_separate_runs(spark, split):
+    a = split.withColumn("shop", F.lit("a"))
+    b = split.filter(F.col("row_number") > 100).withColumn("shop", F.lit(None).cast("string"))
+    both = a.unionByName(b)
+    params = fit_ridge(modeling.train_days(both), keys=("shop",))
+    keyed = forecast_ops.recursive_forecast(both, params, horizon=5, keys=("shop",))
+    for key_filter, part in ((F.col("shop") == "a", a), (F.col("shop").isNull(), b)):
+        alone = forecast_ops.recursive_forecast(part.drop("shop"), fit_ridge(modeling.train_days(part.drop("shop"))), horizon=5)
+        got = sorted((r["date"], r["prediction"]) for r in keyed.filter(key_filter).collect())
+        want = sorted((r["date"], r["prediction"]) for r in alone.collect())
+        assert [d for d, _ in got] == [d for d, _ in want]
+        assert [p for _, p in got] == pytest.approx([p for _, p in want], rel=1e-9)
