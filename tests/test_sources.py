@@ -9,6 +9,8 @@ import io
 import os
 import zipfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from salescast.operators.daily import daily_features, daily_totals
@@ -188,3 +190,15 @@ def test_every_source_format_gives_the_same_daily_table(spark, scratch_dir):
         loaded = files.scan_auto(spark, os.path.join(scratch_dir, name))
         got = sorted(tuple(r) for r in daily_features(daily_totals(clean_sales(loaded))).collect())
         assert got == want, name
+
+
+def test_named_sheet_can_be_read():
+    from salescast.sources.workbooks import sheet_cells
+
+    content = _xlsx(_header_row(), HEADER)
+    notes = list(sheet_cells(content, "Notes"))
+    assert notes == [(1, {0: ("text", "ignored")})]
+    first = list(sheet_cells(content))
+    assert first[0][1][0] == ("text", "InvoiceNo")
+    with pytest.raises(ValueError):
+        list(sheet_cells(content, "Missing"))
