@@ -4,8 +4,8 @@
    signature. Texts with equal sets collapse into one representative.
 2. Representatives are posted under (coordinate, value) pairs of their
    signature. Two texts that agree in at least ``MATCHES`` coordinates agree in
-   one of the first ``COORDINATES - MATCHES + 1``, so only that prefix is posted.
-   A pair is counted where it first meets and skipped in its later lists.
+   one of the first ``COORDINATES - MATCHES + 1``, so only that prefix is posted;
+   the others are counted where a pair meets, and lists of one text are skipped.
 3. In a list too long for pairs, every text is compared with one hub only, the
    text that shares most with others. Texts linked to the hub are connected. Texts
    near it that aren't linked are described by what they add to the hub and lack of
@@ -30,7 +30,8 @@ from salescast.llm.texts import WordHasher, lower_ascii, mixed, text_blocks, wor
 
 COORDINATES = 16
 MATCHES = 5
-LONG_LIST = 40
+LONG_LIST = 100
+PAIRS_AT_ONCE = 4_000_000
 
 
 def shingle_sets(column: pa.Array, words: int, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -142,21 +143,23 @@ def _near_hubs(checked: DataFrame, percent: int) -> DataFrame:
 
 
 def _agreeing() -> str:
-    """Signature agreements of a joined pair, counted only in the first list it shares."""
-    same = "filter(sequence(0, {n}), i -> l.signature[i] = r.signature[i])".format(n=COORDINATES - 1)
-    return f"size({same}) >= {MATCHES} and get({same}, 0) = l.coordinate"
+    """Whether the signatures of a joined pair agree often enough for a link."""
+    return f"size(filter(zip_with(l.signature, r.signature, (x, y) -> x = y), same -> same)) >= {MATCHES}"
 
 
 def find_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between ``sets (id, signature)``, enough to connect every class."""
     postings = sets.select("id", "signature", F.posexplode(F.slice("signature", 1, COORDINATES - MATCHES + 1)).alias("coordinate", "value")).select(
-        F.xxhash64("coordinate", "value").alias("key"), "id", F.lit(0).cast("long").alias("family"), "signature", "coordinate"
+        F.xxhash64("coordinate", "value").alias("key"), "id", F.lit(0).cast("long").alias("family"), "signature"
     )
-    found, met = [], _agreeing()
+    found = []
     while True:
         rows = postings.join(postings.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key").checkpoint()
-        short, long = rows.where(F.col("size") <= LONG_LIST), rows.where(F.col("size") > LONG_LIST)
-        near = short.alias("l").join(short.alias("r"), F.expr(f"l.key = r.key and l.id < r.id and {met}"))
+        # The sum of the list sizes over their rows is twice the number of pairs in all lists.
+        few = (rows.agg(F.sum("size")).first()[0] or 0) <= 2 * PAIRS_AT_ONCE
+        is_long = F.lit(False) if few else F.col("size") > LONG_LIST
+        short, long = rows.where(~is_long), rows.where(is_long)
+        near = short.alias("l").join(short.alias("r"), F.expr(f"l.key = r.key and l.id < r.id and {_agreeing()}"))
         near = near.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.lit(None).cast("long").alias("family"))
         company = long.groupBy("id").agg((-F.sum("size")).alias("company"))
         hubs = long.join(company, "id").groupBy("key").agg(F.min(F.struct("company", "id")).alias("hub")).select("key", F.col("hub.id").alias("b"))
@@ -171,7 +174,7 @@ def find_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
         found.append(checked.where("linked").select("a", "b"))
         found.append(_near_hubs(checked, percent).checkpoint())
         again = checked.select("family", F.explode("first").alias("shingle"), F.col("a").alias("id"))
-        postings, met = again.select(F.xxhash64("family", "shingle").alias("key"), "id", "family"), "true"
+        postings = again.join(sets.select("id", "signature"), "id").select(F.xxhash64("family", "shingle").alias("key"), "id", "family", "signature")
     return reduce(DataFrame.unionByName, found) if found else sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
 
 
