@@ -64,7 +64,7 @@ def _format_layout(fmt: str) -> tuple[str, dict[str, tuple[int, int]]]:
     for needed in ("year", "month", "day"):
         if needed not in fields:
             raise ValueError(f"format {fmt!r} lacks a {needed} field")
-    return "^" + "".join(parts) + "$", fields
+    return "^" + "".join(parts) + r"\z", fields
 
 
 def _parse_one(text: Column, fmt: str) -> Column:
@@ -118,6 +118,16 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
 
+def number_text(text: Column) -> Column:
+    """A finite number from trimmed decimal or exponent text, else NULL.
+
+    The cast alone would also take Java's type suffixes (``12d``, ``3f``) and
+    names of infinity.
+    """
+    text = F.trim(text)
+    return F.when(~text.rlike(r"[^0-9.eE+\-]"), text.try_cast("double"))
+
+
 def quantity_value(col: Column | str, data_type: T.DataType = T.StringType()) -> Column:
     """Quantity as ``bigint``: text is trimmed, read as a number and truncated
     toward zero; NULL, empty, NaN or unreadable values give 0."""
@@ -127,31 +137,37 @@ def quantity_value(col: Column | str, data_type: T.DataType = T.StringType()) ->
     elif isinstance(data_type, _FRACTIONAL):
         number = c.cast("double").try_cast("bigint")
     else:
-        number = F.trim(c.cast("string")).try_cast("double").try_cast("bigint")
+        number = number_text(c.cast("string")).try_cast("bigint")
     return F.coalesce(number, F.lit(0).cast("bigint"))
 
 
 def price_value(col: Column | str, data_type: T.DataType = T.StringType()) -> Column:
     """Unit price as ``double``: text is trimmed and read as a number; NULL,
-    NaN, empty or unreadable values (comma decimals included) give 0."""
+    NaN, infinite, empty or unreadable values (comma decimals included) give 0."""
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(data_type, (*_INTEGRAL, *_FRACTIONAL)):
         number = c.cast("double")
     else:
-        number = F.trim(c.cast("string")).try_cast("double")
-    return F.coalesce(F.nanvl(number, F.lit(None).cast("double")), F.lit(0.0))
+        number = number_text(c.cast("string"))
+    finite = F.abs(number) < float("inf")
+    return F.coalesce(F.when(finite & ~F.isnan(number), number), F.lit(0.0))
 
 
 # Money is summed exactly: unit prices are taken to 4 decimals and line values
 # accumulate as decimals, so a total never depends on partitioning or order.
-PRICE_DECIMAL = "decimal(18,4)"
+PRICE_DECIMAL = "decimal(28,4)"
 
 
 def line_value(quantity: Column | str, price: Column | str) -> Column:
-    """Exact value of a line, ``quantity * price`` with the price at 4 places."""
+    """Exact value of a line, ``quantity * price`` with the price at 4 places.
+
+    A price of 1e24 or more is an error: leaving it out would make totals wrong.
+    """
     q = F.col(quantity) if isinstance(quantity, str) else quantity
     p = F.col(price) if isinstance(price, str) else price
-    return q.cast("decimal(20,0)") * p.try_cast(PRICE_DECIMAL)
+    exact = p.try_cast(PRICE_DECIMAL)
+    too_large = F.raise_error(F.lit("a unit price is too large to sum exactly"))
+    return q.cast("decimal(20,0)") * F.when(exact.isNull() & p.isNotNull(), too_large).otherwise(exact)
 
 
 def money(total: Column) -> Column:
@@ -176,4 +192,4 @@ def growth_probability_text(col: Column | str) -> Column:
     listed = c.contains("[") & c.contains(",")
     last = F.element_at(F.split(F.btrim(c, F.lit("[]")), ",", -1), -1)
     picked = F.when(listed, last).otherwise(c)
-    return F.trim(picked).try_cast("double")
+    return number_text(picked)

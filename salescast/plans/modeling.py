@@ -188,8 +188,7 @@ def store_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pooled_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One revenue model over all shops' training days; test error per shop."""
     split = store_split(spark, tables_dir)
-    params = fit_ridge(train_days(split), REVENUE_FEATURES, "daily_revenue")
-    scored = predict_ridge(test_days(split), params, REVENUE_FEATURES)
+    scored = fit_revenue(split).transform(test_days(split))
     return models.regression_metrics(scored, keys=STORE_KEY).join(
         scored.groupBy(*STORE_KEY).agg(F.count(F.lit(1)).alias("test_days")), list(STORE_KEY)
     ).select("StoreId", "test_days", "rmse", "r2")

@@ -3,24 +3,21 @@
 A daily revenue figure or a distinct invoice count cannot be updated from
 the rounded daily row alone: a late line's value has to be added to the exact
 day total, and its invoice may already be counted. The store therefore keeps
-*partials*: one row per (sale date, delivered file, invoice) with the exact
-decimal value and units of its lines, partitioned by sale date. A batch is
-merged by key, so
-
-* a late line updates only its day's partition (dynamic partition overwrite
-  rewrites just the affected dates),
-* merging the same batch again replaces its rows with equal rows and leaves
-  the store unchanged,
-* only the changed days' totals are recomputed from their partials (the read
-  is pruned to those date partitions) and written over their partitions of a
-  day-totals table, so a merge never re-reads the whole history;
-* the daily feature table is rebuilt from the day totals, a few thousand rows
-  however large the feed grows; features of affected and later days change,
-  and the spine widens as new days arrive.
+*partials*: one row per (sale date, batch, invoice) with the exact decimal value
+and units of its lines, partitioned by sale date and batch.
+
+* A merge only adds the partitions of its own batch; history is never rewritten.
+* Merging the same batch again replaces its own rows with equal rows.
+* Only the changed days' totals are recomputed, from those days' partitions alone,
+  and written over their partitions of a day-totals table.
+* The daily feature table is rebuilt from the day totals, a few thousand rows
+  however large the feed grows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +25,8 @@ from salescast.functions.parsing import line_value, money
 from salescast.operators.clean import clean_sales
 from salescast.operators.daily import daily_features, distinct_with_null
 from salescast.plans.common import materialize
-from salescast.sources.tables import path_exists
 
-PARTIALS_SCHEMA = "source_file string, invoice string, value decimal(38,4), quantity bigint, date date"
-PARTIAL_KEY = ("date", "source_file", "invoice")
+PARTIALS_SCHEMA = "invoice string, value decimal(38,4), quantity bigint, date date, batch string"
 
 
 def partials_path(store_dir: str) -> str:
@@ -49,30 +44,16 @@ def totals_path(store_dir: str) -> str:
 DAY_TOTALS_SCHEMA = "daily_revenue double, daily_quantity bigint, num_transactions bigint, date date"
 
 
-def line_partials(raw_lines: DataFrame, batch_key: str = "source_file") -> DataFrame:
-    """Exact value and units per (sale date, delivered file, invoice) of raw lines."""
-    clean = clean_sales(raw_lines)
-    return (
-        clean.select(
-            F.to_date("InvoiceDateParsed").alias("date"),
-            F.col(batch_key).alias("source_file"),
-            F.col("InvoiceNo").alias("invoice"),
-            line_value("Quantity", "UnitPrice").alias("v"),
-            F.col("Quantity").alias("q"),
-        )
-        .groupBy(*PARTIAL_KEY)
-        .agg(F.sum("v").cast("decimal(38,4)").alias("value"), F.sum("q").cast("bigint").alias("quantity"))
-        .select("source_file", "invoice", "value", "quantity", "date")
+def line_partials(raw_lines: DataFrame) -> DataFrame:
+    """Exact value and units per (sale date, invoice) of raw lines."""
+    clean = clean_sales(raw_lines).select(
+        F.to_date("InvoiceDateParsed").alias("date"),
+        F.col("InvoiceNo").alias("invoice"),
+        line_value("Quantity", "UnitPrice").alias("v"),
+        F.col("Quantity").alias("q"),
     )
-
-
-def _write_partials(partials: DataFrame, store_dir: str) -> None:
-    (
-        partials.hint("rebalance", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(partials_path(store_dir))
+    return clean.groupBy("date", "invoice").agg(
+        F.sum("v").cast("decimal(38,4)").alias("value"), F.sum("q").cast("bigint").alias("quantity")
     )
 
 
@@ -89,10 +70,10 @@ def daily_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def refresh_day_totals(spark: SparkSession, store_dir: str, changed: DataFrame, target: str) -> None:
+def refresh_day_totals(spark: SparkSession, store_dir: str, changed: list[dt.date], target: str) -> None:
     """Recompute the changed days' totals from their partials and write them
     over those days' partitions of ``target``."""
-    partials = read_partials(spark, store_dir).join(changed, "date", "left_semi")
+    partials = read_partials(spark, store_dir).where(F.col("date").isin(changed))
     (
         daily_from_partials(partials)
         .select("daily_revenue", "daily_quantity", "num_transactions", "date")
@@ -118,42 +99,35 @@ def _publish_daily(spark: SparkSession, store_dir: str) -> None:
 
 def create_daily_store(spark: SparkSession, store_dir: str, raw_lines: DataFrame) -> None:
     """Build a store from an initial set of raw lines and write its daily table."""
-    changed = merge_partials(spark, store_dir, line_partials(raw_lines))
-    refresh_day_totals(spark, store_dir, changed, totals_path(store_dir))
-    _publish_daily(spark, store_dir)
+    merge_into_daily_store(spark, store_dir, raw_lines)
 
 
-def partials_exist(spark: SparkSession, store_dir: str) -> bool:
-    """Whether the store already holds partials."""
-    return path_exists(spark, partials_path(store_dir))
+def merge_partials(spark: SparkSession, store_dir: str, partials: DataFrame, batch_id: str | None = None) -> list[dt.date]:
+    """Add a batch's partials to the store and return its days, a calendar's worth
+    at most.
 
+    A batch is known by ``batch_id``, or else by a fingerprint of its rows, and
+    replaces only what was stored under the same name before.
+    """
+    partials = materialize(partials)
+    if batch_id is None:
+        rows, total = partials.agg(F.count("*"), F.sum(F.xxhash64(*partials.columns).cast("decimal(38,0)"))).first()
+        batch_id = f"{rows}-{total}"
+    days = [row[0] for row in partials.select("date").distinct().collect()]
+    (
+        partials.withColumn("batch", F.lit(batch_id))
+        .hint("rebalance", "date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date", "batch")
+        .parquet(partials_path(store_dir))
+    )
+    return days
 
-def merge_partials(spark: SparkSession, store_dir: str, batch: DataFrame) -> DataFrame:
-    """Upsert partial rows by (date, delivered file, invoice); returns the
-    dates that changed.
 
-    Only the batch's dates are read and rewritten. The merged partitions are
-    checkpointed before the overwrite, since a job may not overwrite the
-    files it is reading.
-    """
-    batch = materialize(batch)
-    dates = batch.select("date").distinct()
-    if not partials_exist(spark, store_dir):
-        _write_partials(batch, store_dir)
-        return dates
-    stored = read_partials(spark, store_dir).join(dates, "date", "left_semi")
-    key_cond = None
-    for k in PARTIAL_KEY:
-        c = stored[k].eqNullSafe(batch[k])
-        key_cond = c if key_cond is None else key_cond & c
-    untouched = stored.join(batch, key_cond, "left_anti")
-    _write_partials(materialize(untouched.unionByName(batch)), store_dir)
-    return dates
-
-
-def merge_into_daily_store(spark: SparkSession, store_dir: str, raw_lines: DataFrame) -> None:
-    """Upsert a batch of raw lines into the store and republish its daily table."""
-    changed = merge_partials(spark, store_dir, line_partials(raw_lines))
+def merge_into_daily_store(spark: SparkSession, store_dir: str, raw_lines: DataFrame, batch_id: str | None = None) -> None:
+    """Merge a batch of raw lines into the store, new or not, and republish its daily table."""
+    changed = merge_partials(spark, store_dir, line_partials(raw_lines), batch_id)
     refresh_day_totals(spark, store_dir, changed, totals_path(store_dir))
     _publish_daily(spark, store_dir)
 

@@ -67,8 +67,9 @@ def _column_index(letters: str) -> int:
 
 
 def _text_of(elem: ET.Element) -> str:
-    """Concatenated text of all ``<t>`` runs under a string element."""
-    return "".join(t.text or "" for t in elem.iter(f"{_MAIN}t"))
+    """Text of a string element and its runs, without phonetic hints."""
+    parts = [elem, *elem.findall(f"{_MAIN}r")]
+    return "".join(t.text or "" for part in parts for t in part.findall(f"{_MAIN}t"))
 
 
 def _sheet_part(archive: zipfile.ZipFile, sheet_name: str | None) -> str:
@@ -235,11 +236,15 @@ def decode_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFra
     return spread.mapInPandas(lambda it: _decode_files(it, sheet_name), WORKBOOK_ROW_SCHEMA)
 
 
+# Both suffixes; what isn't a zip archive of XML parts raises an error when decoded.
+WORKBOOK_FILES = "*.[xX][lL][sS]{,[xX]}"
+
+
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """Workbook files under ``path`` (a file or folder) as binary rows."""
     return (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+        .option("pathGlobFilter", WORKBOOK_FILES)
         .option("recursiveFileLookup", True)
         .load(path)
         .select("path", "modificationTime", "length", "content")

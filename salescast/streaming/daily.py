@@ -1,14 +1,12 @@
 """Daily totals maintained while lines stream in, late lines of any age included.
 
 Each micro-batch is cleaned and reduced to exact partials per (sale date,
-delivered file, invoice), which are upserted into a date-partitioned store
-(see ``salescast.plans.upsert``). The days the batch touched are then
+invoice), which are stored under the micro-batch's number (see ``salescast.plans.upsert``). The days the batch touched are then
 recomputed from their partials and written over their partitions of the
 output table. Nothing is dropped for lateness: a line loaded a year after its
 sale rewrites that one day.
 
-Replaying a micro-batch after a failure upserts the same keys with the same
-values and recomputes the same days, so the output never double-counts;
+Replaying a micro-batch after a failure replaces its own rows with equal rows and recomputes the same days, so the output never double-counts;
 the query's checkpoint records which files have been committed.
 """
 
@@ -19,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from salescast.plans.upsert import line_partials, merge_partials, read_day_totals, refresh_day_totals
 from salescast.streaming.sources import INVOICE_LINES_SCHEMA, read_parquet_stream
 
-def upsert_changed_days(batch: DataFrame, store_dir: str, output_dir: str) -> None:
+
+def upsert_changed_days(batch: DataFrame, number: int, store_dir: str, output_dir: str) -> None:
     """Merge one batch of raw lines and rewrite the output rows of its days."""
     spark = batch.sparkSession
-    changed = merge_partials(spark, store_dir, line_partials(batch))
+    changed = merge_partials(spark, store_dir, line_partials(batch), f"stream-{number}")
     refresh_day_totals(spark, store_dir, changed, output_dir)
 
 
@@ -39,7 +38,7 @@ def start_daily_totals(
     """Start the daily-totals query; returns its handle."""
     lines = read_parquet_stream(spark, landing_dir, INVOICE_LINES_SCHEMA, files_per_batch)
     writer = (
-        lines.writeStream.foreachBatch(lambda df, _batch_id: upsert_changed_days(df, store_dir, output_dir))
+        lines.writeStream.foreachBatch(lambda df, number: upsert_changed_days(df, number, store_dir, output_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")

@@ -1,120 +1,72 @@
 """Hourly revenue by sale time with a 48-hour arrival limit.
 
-A line counts for its clock hour [h, h + 1 h) only if it was loaded before
-the hour's end plus the lateness limit; that test is per line, so the result
-does not depend on how lines are batched. Finality follows arrival time: the
-watermark is taken on ``loaded_at`` (the feed arrives in load order), and a
-window's state times out, emitting its row exactly once, when the watermark
-passes the window's end plus the limit. Watermarking on load time rather than
-sale time keeps a misread future sale date from advancing the watermark and
-dropping on-time lines.
-
-State is one small row per open hour (exact revenue in units of 1/10,000, a
-line count and the closing time), kept in the checkpointed state store, so a
-restart resumes without loss or duplication.
+A line counts for its clock hour [h, h + 1 h) only if it was loaded before the
+hour's end plus the lateness limit; that test is per line, so the result does not
+depend on how lines are batched.
+
+Each micro-batch is summed per hour by Spark and stored under its batch number,
+with the latest arrival it saw. An hour is final once arrivals, those of the
+current batch included, have passed its closing time by the arrival slack. The
+batch that makes hours final writes them, once, from all stored sums. A replayed
+batch writes the same files again, so a stop at any point loses and repeats
+nothing, and no closing batch without data is needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
+import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from salescast.functions.parsing import line_value
+from salescast.functions.parsing import line_value, money
 from salescast.operators.clean import clean_sales
 from salescast.streaming.sources import INVOICE_LINES_SCHEMA, read_parquet_stream
 
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("revenue", T.DoubleType()),
-        T.StructField("lines", T.LongType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("value_e4", T.LongType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("close_ms", T.LongType()),
-    ]
-)
-
-
-def hour_lines(lines: DataFrame, lateness_hours: int = 48) -> DataFrame:
-    """Clean lines with their hour, exact value (units of 1/10,000), arrival
-    time and the time their hour closes (its end plus ``lateness_hours``)."""
-    clean = clean_sales(lines)
-    start = F.date_trunc("hour", F.col("InvoiceDateParsed")).cast("timestamp_ntz")
-    close = start + F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
-    return clean.select(
-        start.alias("window_start"),
-        (line_value("Quantity", "UnitPrice") * 10000).cast("bigint").alias("value_e4"),
-        F.col("loaded_at"),
-        close.alias("close_at"),
-        F.unix_millis(close.cast("timestamp")).alias("close_ms"),
-        F.col("loaded_at").cast("timestamp").alias("arrival"),
-    )
-
-
-def counted(rows: DataFrame) -> DataFrame:
-    """Lines loaded before their hour closes.
-
-    The predicate mentions the arrival column, so the optimizer keeps it
-    above the watermark: every arrival, counted or not, then advances the
-    watermark. A filter on ``loaded_at`` alone would be pushed below it.
-    """
-    on_time = F.when(F.col("arrival").isNotNull(), F.col("loaded_at") < F.col("close_at"))
-    return rows.filter(F.coalesce(on_time, F.lit(False)))
-
+SUMS_SCHEMA = "window_start timestamp_ntz, value decimal(38,4), lines bigint, batch bigint"
+ARRIVALS_SCHEMA = "latest timestamp_ntz, batch bigint"
+HOURLY_SCHEMA = "window_start timestamp_ntz, revenue double, lines bigint"
 
-def _cents(value_e4: int) -> float:
-    return float((Decimal(value_e4) / Decimal(10000)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
+def hour_sums(lines: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """Exact value and count of the lines of each hour that arrived in time.
 
-def _hour_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        value_e4, lines, _ = state.get
-        state.remove()
-        yield pd.DataFrame({"window_start": [key[0]], "revenue": [_cents(int(value_e4))], "lines": [int(lines)]})
-        return
-    value_e4, lines, close_ms = state.get if state.exists else (0, 0, None)
-    for pdf in batches:
-        value_e4 += int(pdf["value_e4"].sum())
-        lines += len(pdf)
-        close_ms = int(pdf["close_ms"].iloc[0])
-    state.update((value_e4, lines, close_ms))
-    state.setTimeoutTimestamp(close_ms)
-    return
-    yield
+    Hours are cut from the wall-clock time itself, whatever the session's zone.
+    """
+    sold = F.col("InvoiceDateParsed")
+    start = F.make_timestamp_ntz(F.year(sold), F.month(sold), F.day(sold), F.hour(sold), F.lit(0), F.lit(0))
+    rows = clean_sales(lines).select(start.alias("window_start"), line_value("Quantity", "UnitPrice").alias("v"), "loaded_at")
+    in_time = F.col("loaded_at") < F.col("window_start") + F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
+    return rows.where(in_time).groupBy("window_start").agg(F.sum("v").cast("decimal(38,4)").alias("value"), F.count("*").alias("lines"))
 
 
 def hourly_revenue_batch(lines: DataFrame, lateness_hours: int = 48) -> DataFrame:
-    """The same hourly figures computed over a bounded table of raw lines."""
-    rows = counted(hour_lines(lines, lateness_hours))
-    return rows.groupBy("window_start").agg(
-        (F.sum("value_e4").cast("decimal(38,0)") / F.lit(10000)).alias("__v"), F.count(F.lit(1)).alias("lines")
-    ).select("window_start", F.round("__v", 2).cast("double").alias("revenue"), "lines")
-
+    """The hourly figures of a bounded table of raw lines."""
+    return hour_sums(lines, lateness_hours).select("window_start", money(F.col("value")).alias("revenue"), "lines")
+
+
+def add_batch(batch: DataFrame, number: int, output_dir: str, store_dir: str, lateness_hours: int, slack_hours: int) -> None:
+    """Store one micro-batch's sums and write the hours that it makes final."""
+    spark = batch.sparkSession
+    sums, arrivals = f"{store_dir}/sums", f"{store_dir}/arrivals"
+    hour_sums(batch, lateness_hours).coalesce(1).write.mode("overwrite").parquet(f"{sums}/batch={number}")
+    batch.agg(F.max("loaded_at").alias("latest")).write.mode("overwrite").parquet(f"{arrivals}/batch={number}")
+    seen = spark.read.schema(ARRIVALS_SCHEMA).parquet(arrivals).where(F.col("batch") <= number)
+    before, now = seen.agg(F.max(F.when(F.col("batch") < number, F.col("latest"))), F.max("latest")).first()
+    if now is None:
+        return
+    open_for = dt.timedelta(hours=lateness_hours + 1 + slack_hours)
+    final = F.col("window_start") <= F.lit(now - open_for)
+    if before is not None:
+        final = final & (F.col("window_start") > F.lit(before - open_for))
+    stored = spark.read.schema(SUMS_SCHEMA).parquet(sums).where((F.col("batch") <= number) & final)
+    hours = stored.groupBy("window_start").agg(money(F.sum("value")).alias("revenue"), F.sum("lines").alias("lines"))
+    hours.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/batch={number}")
 
-def hourly_revenue(lines: DataFrame, lateness_hours: int = 48, arrival_slack: str = "2 hours") -> DataFrame:
-    """Streaming hourly revenue rows, each emitted once its window is final.
 
-    The watermark follows the arrival of every line, counted or not, so a
-    window closes as soon as the feed has moved past its closing time.
-    """
-    rows = counted(hour_lines(lines, lateness_hours).withWatermark("arrival", arrival_slack))
-    return rows.groupBy("window_start").applyInPandasWithState(
-        _hour_state,
-        HOURLY_SCHEMA,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+def read_hourly_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The final hours written so far."""
+    return spark.read.schema(HOURLY_SCHEMA).parquet(output_dir).select("window_start", "revenue", "lines")
 
 
 def start_hourly_revenue(
@@ -122,19 +74,20 @@ def start_hourly_revenue(
     landing_dir: str,
     output_dir: str,
     checkpoint_dir: str,
+    store_dir: str,
     files_per_batch: int = 100,
     lateness_hours: int = 48,
+    slack_hours: int = 2,
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Start the hourly revenue query, appending final windows to Parquet."""
+    """Start the hourly revenue query, which writes each final hour once.
+
+    ``slack_hours`` is how far arrivals may run out of order between batches.
+    """
     lines = read_parquet_stream(spark, landing_dir, INVOICE_LINES_SCHEMA, files_per_batch)
-    writer = (
-        hourly_revenue(lines, lateness_hours)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = lines.writeStream.foreachBatch(
+        lambda df, number: add_batch(df, number, output_dir, store_dir, lateness_hours, slack_hours)
+    ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()

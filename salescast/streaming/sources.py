@@ -39,18 +39,25 @@ STORE_ORDERS_SCHEMA = T.StructType(
 )
 
 
+# The file source forgets, and then skips, files older than this against the newest.
+KEEP_FILES = "36500d"
+
+
 def read_parquet_stream(
     spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 100
 ) -> DataFrame:
     """New Parquet files of a landing folder (and its subfolders), oldest first.
 
     Files are taken in modification-time order, ``files_per_batch`` at a
-    time, so a file is always processed whole within one micro-batch.
+    time, so a file is always processed whole within one micro-batch. Files of
+    any age are read. The query's checkpoint lists every file taken, so a feed
+    should land few, large files.
     """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", True)
+        .option("maxFileAge", KEEP_FILES)
         .parquet(landing_dir)
     )
 

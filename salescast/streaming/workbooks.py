@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescast.sources.workbooks import decode_workbooks
+from salescast.sources.workbooks import WORKBOOK_FILES, decode_workbooks
+from salescast.streaming.sources import KEEP_FILES
 
 BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -25,12 +26,13 @@ BINARY_FILE_SCHEMA = T.StructType(
 
 
 def workbook_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 10) -> DataFrame:
-    """New ``.xlsx`` files under the landing folder, oldest first."""
+    """New ``.xlsx`` and ``.xls`` files under the landing folder, oldest first."""
     return (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+        .option("pathGlobFilter", WORKBOOK_FILES)
         .option("recursiveFileLookup", True)
+        .option("maxFileAge", KEEP_FILES)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_dir)
     )

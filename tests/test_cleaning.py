@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescast.functions import parsing
 from salescast.functions.columns import resolve_date_column, resolve_measure_columns
 from salescast.functions.parsing import parse_sale_time, price_value, quantity_value
 from salescast.operators.clean import clean_sales, clean_summary, duplicate_lines, quarantine_lines
@@ -167,3 +168,24 @@ def test_typed_dates_are_used_as_stored(spark):
     row = clean_sales(df).first()
     assert row["InvoiceDateParsed"] == dt.datetime(2024, 1, 1, 10, 0, 0, 500000)
     assert row["Quantity"] == 2 and row["TotalPrice"] == 3.0
+
+
+def test_number_text_takes_only_finite_decimal_text(spark):
+    texts = [" 12 ", "2.5", "-3", "1e2", "12d", "3f", "Infinity", "-inf", "NaN", "1,5", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = rows.select("i", parsing.quantity_value("t").alias("q"), parsing.price_value("t").alias("p")).orderBy("i").collect()
+    assert [r["q"] for r in got] == [12, 2, -3, 100] + [0] * 8
+    assert [r["p"] for r in got] == [12.0, 2.5, -3.0, 100.0] + [0.0] * 8
+
+
+def test_sale_time_rejects_a_trailing_line_break(spark):
+    rows = spark.createDataFrame([("2024-01-05 10:00:00\n",), ("2024-01-05 10:00:00",)], "t string")
+    assert [r[0] is None for r in rows.select(parsing.parse_sale_time("t")).collect()] == [True, False]
+
+
+def test_large_prices_count_and_larger_ones_fail(spark):
+    value = parsing.money(F.sum(parsing.line_value("q", "p")))
+    rows = spark.createDataFrame([(2, 2e14), (1, 0.5)], "q bigint, p double")
+    assert rows.agg(value).first()[0] == 4e14 + 0.5
+    with pytest.raises(Exception, match="too large"):
+        spark.createDataFrame([(1, 1e30)], "q bigint, p double").agg(value).collect()

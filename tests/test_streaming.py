@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from salescast.streaming import hourly, receipts
+from salescast.streaming import daily, hourly, receipts
 from salescast.streaming.sources import INVOICE_LINES_SCHEMA, STORE_ORDERS_SCHEMA, run_to_end
 from tests.oracle import assert_rows_match
 
@@ -60,11 +60,23 @@ def test_hourly_stream_equals_batch_rule(spark, scratch_dir):
     ]
     for i, rows in enumerate(batches):
         _land(spark, rows, INVOICE_LINES_SCHEMA, landing, f"f{i}", i)
-    run_to_end(hourly.start_hourly_revenue(spark, landing, out, ckpt, files_per_batch=1))
-    streamed = spark.read.parquet(out).collect()
+    run_to_end(hourly.start_hourly_revenue(spark, landing, out, ckpt, os.path.join(scratch_dir, "store"), files_per_batch=1))
+    streamed = hourly.read_hourly_revenue(spark, out).collect()
     every = spark.createDataFrame([r for rows in batches for r in rows], INVOICE_LINES_SCHEMA)
     batch = hourly.hourly_revenue_batch(every).collect()
     assert_rows_match(streamed, batch)
     by_hour = {r["window_start"]: (r["revenue"], r["lines"]) for r in streamed}
     assert by_hour[T0] == (22.5, 3)
     assert T0 + 200 * h in by_hour
+
+
+def test_files_older_than_the_newest_are_read(spark, scratch_dir):
+    landing, store = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "store")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    month = 30 * 86400
+    _land(spark, [_line("1", T0, T0, price="10.00")], INVOICE_LINES_SCHEMA, landing, "new", month)
+    run_to_end(daily.start_daily_totals(spark, landing, store, out, ckpt))
+    _land(spark, [_line("1", T0, T0, price="7.00")], INVOICE_LINES_SCHEMA, landing, "old", 0)
+    run_to_end(daily.start_daily_totals(spark, landing, store, out, ckpt))
+    [day] = daily.read_daily_totals(spark, out).collect()
+    assert (day["daily_revenue"], day["daily_quantity"], day["num_transactions"]) == (17.0, 2, 1)
