@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescast.llm.texts import map_texts
+
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WINDOW = 1024
 KEPT_PIECES = 700_000
@@ -229,7 +231,6 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep
 
     NULL counts as an empty text, with no tokens and the digests of no bytes.
     """
-    keep = keep or {c: F.col(f"`{c}`") for c in docs.columns if c != text}
     # A Python worker keeps a broadcast value between tasks, and with it the encoder's pieces.
     shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
 
@@ -253,6 +254,4 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep
                 names=[*batch.schema.names[1:], "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
-    rows = docs.select(F.col(f"`{text}`").alias("text_body"), *(c.alias(n) for n, c in keep.items()))
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[1:])
-    return rows.mapInArrow(run, f"{fields}n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_texts(docs, text, keep, run, "n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.samples import bounded_sample
-from salescast.llm.texts import code_points, row_sums, text_blocks
+from salescast.llm.texts import code_points, map_texts, row_sums, text_blocks
 
 BUCKETS = 1 << 16
 LONGEST = 3
@@ -116,7 +116,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     give ``und`` with score 0. Each n-gram's evidence counts in full, so long
     texts score close to 1.
     """
-    keep = keep or {c: F.col(f"`{c}`") for c in docs.columns if c not in (text, "lang_pred", "score")}
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.matrix, model.priors))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,6 +141,4 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
                 [*batch.columns[1:], pa.array(names, pa.string()), pa.array(sure)], names=[*batch.schema.names[1:], "lang_pred", "score"]
             )
 
-    rows = docs.select(F.col(f"`{text}`").alias("body"), *(c.alias(n) for n, c in keep.items()))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return rows.mapInArrow(score, f"{fields}, lang_pred string, score double")
+    return map_texts(docs, text, keep, score, "lang_pred string, score double")

@@ -10,8 +10,9 @@
    text that shares most with others. Texts linked to the hub are connected. Texts
    near it that aren't linked are described by what they add to the hub and lack of
    it, a few shingles, from which their overlap with every other near text follows
-   exactly. Texts far from it are posted again under their first shingles outside
-   the hub, in lists that the hub and its near copies have left, until none is long.
+   exactly. Texts far from it are posted again under coordinates in which they differ
+   from the hub, in lists that the hub and its near copies have left, until none is
+   long.
 4. Candidates are confirmed on the full shingle sets, and links give components.
 """
 
@@ -31,7 +32,9 @@ from salescast.llm.texts import WordHasher, lower_ascii, mixed, text_blocks, wor
 COORDINATES = 16
 MATCHES = 5
 LONG_LIST = 100
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 200_000
+REPOSTED = 8
+BROADCAST_IDS = 1_000_000
 
 
 def shingle_sets(column: pa.Array, words: int, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -86,13 +89,12 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def compare(pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirm ``pairs (a, b, family, a_body, b_body)`` on their full shingle sets.
+    """Confirm ``pairs (a, b, family, apart, a_body, b_body)`` on their full shingle sets.
 
     Returns ``linked`` and, where ``family`` isn't NULL, how ``a`` lies to its hub
     ``b``: ``near`` and ``far`` (a link joins two near or two far texts, so the
-    ranges overlap), both sizes, and the shingles ``added`` and ``lacking``. A far
-    text has only as many added ones as a link can't do without, and one more
-    entry, 0, if shingles of the hub alone could link it.
+    ranges overlap), both sizes, and for near texts the shingles ``added`` and
+    ``lacking``.
     """
     slack = 1 - percent / 100
 
@@ -100,7 +102,7 @@ def compare(pairs: DataFrame, words: int, percent: int) -> DataFrame:
         hasher, none = WordHasher(), np.zeros(0, np.int64)
         for batch in batches:
             rows: list[tuple] = []
-            sets = zip(shingle_sets(batch.column(3), words, hasher), shingle_sets(batch.column(4), words, hasher))
+            sets = zip(shingle_sets(batch.column(4), words, hasher), shingle_sets(batch.column(5), words, hasher))
             for (left, right), alone in zip(sets, batch.column(2).is_null().to_pylist()):
                 place = np.minimum(np.searchsorted(right, left), len(right) - 1)
                 shared = right[place] == left
@@ -110,26 +112,30 @@ def compare(pairs: DataFrame, words: int, percent: int) -> DataFrame:
                 near, far, added, lacking = not alone and alike >= 0.4, not alone and alike < 0.4 + slack + 0.01, none, none
                 if near:
                     added, lacking = left[~shared].astype(np.int64), np.setdiff1d(right, left, assume_unique=True).astype(np.int64)
-                first = none
-                if far:
-                    first = left[~shared][: len(left) - -(-percent * len(left) // 100) + 1].astype(np.int64)
-                    if common * (100 + percent) >= percent * len(left) * (1 + percent / 100):
-                        first = np.append(first, 0)
-                rows.append((linked, near, len(left), len(right), added, lacking, first))
-            kinds = (pa.bool_(), pa.bool_(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3)
+                rows.append((linked, near, far, len(left), len(right), added, lacking))
+            kinds = (*[pa.bool_()] * 3, *[pa.int64()] * 2, *[pa.list_(pa.int64())] * 2)
             columns = [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 7, kinds)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], *columns], names=["a", "b", "family", "linked", "near", "a_size", "b_size", "added", "lacking", "first"]
+                [*batch.columns[:4], *columns], names=["a", "b", "family", "apart", "linked", "near", "far", "a_size", "b_size", "added", "lacking"]
             )
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.select("a", "b", "family", "a_body", "b_body").mapInArrow(
+    return pairs.select("a", "b", "family", "apart", "a_body", "b_body").mapInArrow(
         confirm,
-        f"a {kind}, b {kind}, family long, linked boolean, near boolean, a_size long, b_size long, "
-        "added array<long>, lacking array<long>, first array<long>",
+        f"a {kind}, b {kind}, family long, apart array<long>, linked boolean, near boolean, far boolean, "
+        "a_size long, b_size long, added array<long>, lacking array<long>",
     )
 
 
+def _with_bodies(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of both sides. Ids are broadcast to the scan of the texts if they
+    are few, so that only texts in pairs are shuffled."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    docs = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+    left = pairs.join(docs.select(F.col("id").alias("a"), F.col("body").alias("a_body")), "a")
+    return left.join(docs.select(F.col("id").alias("b"), F.col("body").alias("b_body")), "b")
+
+
 def _near_hubs(checked: DataFrame, percent: int) -> DataFrame:
     """Links of texts near a hub but not linked to it, by exact overlaps."""
     near = checked.where("near").withColumn("kept", F.expr("a_size - size(added)"))
@@ -162,19 +168,26 @@ def find_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
         near = short.alias("l").join(short.alias("r"), F.expr(f"l.key = r.key and l.id < r.id and {_agreeing()}"))
         near = near.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.lit(None).cast("long").alias("family"))
         company = long.groupBy("id").agg((-F.sum("size")).alias("company"))
-        hubs = long.join(company, "id").groupBy("key").agg(F.min(F.struct("company", "id")).alias("hub")).select("key", F.col("hub.id").alias("b"))
-        far = long.join(hubs, "key").where("id != b").select(F.col("id").alias("a"), "b", F.xxhash64("family", "b").alias("family"))
-        pairs = near.unionByName(far).distinct().checkpoint()
+        hubs = long.join(company, "id").groupBy("key").agg(F.min(F.struct("company", "id", "signature")).alias("hub"))
+        far = long.join(hubs, "key").where("id != hub.id").withColumn("family", F.xxhash64("family", "hub.id"))
+        differing = f"filter(sequence(0, {COORDINATES - 1}), i -> signature[i] != hub.signature[i])"
+        far = far.select(
+            F.col("id").alias("a"),
+            F.col("hub.id").alias("b"),
+            "family",
+            F.expr(f"transform(slice({differing}, 1, {REPOSTED}), i -> xxhash64(family, i, signature[i]))").alias("apart"),
+            (F.size(F.expr(differing)) >= COORDINATES - 1).alias("unlike"),
+        )
+        empty = F.array().cast("array<bigint>")
+        pairs = near.distinct().withColumns({"apart": empty, "unlike": F.lit(False)}).unionByName(far.dropDuplicates(["a", "b", "family"])).checkpoint()
         if pairs.isEmpty():
             break
-        bodies = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi").checkpoint()
-        full = pairs.join(bodies.select(F.col("id").alias("a"), F.col("body").alias("a_body")), "a")
-        full = full.join(bodies.select(F.col("id").alias("b"), F.col("body").alias("b_body")), "b")
-        checked = compare(full, words, percent).checkpoint()
-        found.append(checked.where("linked").select("a", "b"))
-        found.append(_near_hubs(checked, percent).checkpoint())
-        again = checked.select("family", F.explode("first").alias("shingle"), F.col("a").alias("id"))
-        postings = again.join(sets.select("id", "signature"), "id").select(F.xxhash64("family", "shingle").alias("key"), "id", "family", "signature")
+        likely = pairs.where("not unlike").drop("unlike")
+        checked = compare(_with_bodies(likely, docs), words, percent).checkpoint()
+        found += [checked.where("linked").select("a", "b"), _near_hubs(checked, percent).checkpoint()]
+        again = pairs.where("unlike").unionByName(checked.where("far"), allowMissingColumns=True)
+        again = again.select(F.col("a").alias("id"), "family", F.explode("apart").alias("key"))
+        postings = again.join(sets.select("id", "signature"), "id").select("key", "id", "family", "signature")
     return reduce(DataFrame.unionByName, found) if found else sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
 
 

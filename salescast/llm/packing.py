@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salescast.llm.bpe import KEPT_PIECES, byte_letters
+from salescast.llm.texts import map_texts
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 ASCII_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+"
@@ -95,7 +96,6 @@ def token_pieces(
     before it), ``length`` and ``ids_crc32``. NULL counts as an empty text, whose
     one id is ``end_id``.
     """
-    keep = keep or {c: F.col(f"`{c}`") for c in docs.columns if c != text}
     with open(tokenizer, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast({"source": file.read()})
 
@@ -121,9 +121,7 @@ def token_pieces(
                 names=[*kept.schema.names, "piece", "start", "length", "ids_crc32"],
             )
 
-    rows = docs.select(F.col(f"`{text}`").alias("text_body"), *(c.alias(n) for n, c in keep.items()))
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[1:])
-    return rows.mapInArrow(cut, f"{fields}piece int, start long, length long, ids_crc32 long")
+    return map_texts(docs, text, keep, cut, "piece int, start long, length long, ids_crc32 long")
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.samples import bounded_sample
-from salescast.llm.texts import WordHasher, lower_ascii, row_sums, text_blocks, word_bounds
+from salescast.llm.texts import WordHasher, lower_ascii, map_texts, row_sums, text_blocks, word_bounds
 
 STATISTICS = (
     "words", "word_length", "long_words", "symbols", "exclamations", "capitals", "digits", "pipes",
@@ -76,7 +76,6 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -
 
 def with_statistics(docs: DataFrame, text: str = "text", keep: dict[str, Column] | None = None) -> DataFrame:
     """``STATISTICS`` of every whole text beside the columns named in ``keep``."""
-    keep = keep or {c: F.col(f"`{c}`") for c in docs.columns if c != text}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -86,9 +85,7 @@ def with_statistics(docs: DataFrame, text: str = "text", keep: dict[str, Column]
             packed = pa.FixedSizeListArray.from_arrays(pa.array(table.ravel()), len(STATISTICS)).cast(pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], packed], names=[*batch.schema.names[1:], "text_statistics"])
 
-    rows = docs.select(F.col(f"`{text}`").alias("text_body"), *(c.alias(n) for n, c in keep.items()))
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[1:])
-    return rows.mapInArrow(measure, f"{fields}text_statistics array<double>")
+    return map_texts(docs, text, keep, measure, "text_statistics array<double>")
 
 
 Test = tuple[int, bool, float]

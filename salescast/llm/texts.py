@@ -8,11 +8,13 @@ text longer than a block makes a larger one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 << 20
 
@@ -119,3 +121,19 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.zeros((len(values) + 1, *values.shape[1:]), np.float64 if values.dtype.kind == "f" else np.int64)
     np.cumsum(values, axis=0, out=total[1:])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def map_texts(docs: DataFrame, text: str, keep: dict[str, Column] | None, run: Callable, added: str) -> DataFrame:
+    """Run an Arrow function over a text column and the columns to keep.
+
+    ``run`` gets batches with the text first and returns the other columns and
+    those of the schema text ``added``. ``keep`` names expressions to carry over; by
+    default every other column of ``docs`` that ``added`` doesn't replace. Names of
+    kept columns can't clash with those used inside.
+    """
+    names = [field.split()[0] for field in added.split(", ")]
+    keep = keep or {c: F.col(f"`{c}`") for c in docs.columns if c != text and c not in names}
+    rows = docs.select(F.col(f"`{text}`").alias("text_body"), *(c.alias(f"kept_{i}") for i, c in enumerate(keep.values())))
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[1:]]
+    found = rows.mapInArrow(run, ", ".join([*fields, added]))
+    return found.select(*(F.col(f"kept_{i}").alias(name) for i, name in enumerate(keep)), *names)

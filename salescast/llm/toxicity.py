@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.samples import bounded_sample
-from salescast.llm.texts import code_points, text_blocks
+from salescast.llm.texts import code_points, map_texts, text_blocks
 
 BUCKETS = 1 << 18
 SIZES = (3, 4, 5)
@@ -175,7 +175,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
 
     NULL, empty and wordless texts score 0.
     """
-    keep = keep or {c: F.col(f"`{c}`") for c in docs.columns if c not in (text, "score")}
     shared = docs.sparkSession.sparkContext.broadcast((model.evidence(), model.bias))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,9 +186,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
                 total = int(windows.sum())
                 size = np.maximum(np.bincount(place, minlength=total), 1)
                 logits = np.bincount(place, evidence[bucket], total) / size + bias
-                out[first:end] = 1 / (1 + np.exp(-np.clip(_pooled(logits, windows), -700, 60)))
+                pooled = _pooled(logits, windows)
+                out[first:end] = np.where(windows > 0, 1 / (1 + np.exp(-np.clip(pooled, -60, 60))), 0.0)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(out)], names=[*batch.schema.names[1:], "score"])
 
-    rows = docs.select(F.col(f"`{text}`").alias("text_body"), *(c.alias(n) for n, c in keep.items()))
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[1:])
-    return rows.mapInArrow(score, f"{fields}score double")
+    return map_texts(docs, text, keep, score, "score double")
