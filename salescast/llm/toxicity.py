@@ -104,7 +104,7 @@ def fit_toxicity_model(
     text: str = "text",
     label: str = "toxic",
     key: str = "doc_id",
-    bound: int = 1000,
+    bound: int = 800,
     longest: int = 20_000,
     dimensions: int = 8,
     steps: int = 80,
