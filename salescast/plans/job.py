@@ -13,10 +13,15 @@ Every output is overwritten, so a rerun replaces the previous results.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from salescast.functions.columns import SalesRoles
+from salescast.functions.parsing import SALE_TIME_FORMATS
 from salescast.operators import daily as daily_ops
 from salescast.operators import models
 from salescast.operators.clean import clean_sales
@@ -62,13 +67,27 @@ def model_path(output_dir: str, name: str) -> str:
     return _path(output_dir, "models", name)
 
 
-def run_forecast_job(spark: SparkSession, input_path: str, output_dir: str, horizon: int = 30) -> DataFrame:
+def run_forecast_job(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    horizon: int = 30,
+    schema: T.StructType | str | None = None,
+    roles: SalesRoles | None = None,
+    formats: Sequence[str] = SALE_TIME_FORMATS,
+    invoice: str = "InvoiceNo",
+) -> DataFrame:
     """Run the whole batch job and return one row of test metrics:
-    ``rmse``, ``r2``, ``auc`` and ``accuracy``."""
+    ``rmse``, ``r2``, ``auc`` and ``accuracy``.
+
+    A ``schema`` spares CSV input the pass that infers types. ``roles`` names the
+    date, quantity and price columns where their names aren't common ones, and
+    ``invoice`` the column whose distinct values are the day's transactions.
+    """
     if horizon < 1:
         raise ValueError(f"horizon must be at least 1, got {horizon}")
-    lines = clean_sales(scan_auto(spark, input_path))
-    featured = daily_ops.daily_features(daily_ops.daily_totals(lines))
+    lines = clean_sales(scan_auto(spark, input_path, schema), roles, formats)
+    featured = daily_ops.daily_features(daily_ops.daily_totals(lines, invoice=invoice))
     split = materialize(daily_ops.time_split(daily_ops.growth_label(featured)))
 
     sink_csv(split.select(*daily_ops.FEATURE_COLUMNS), _path(output_dir, DAILY_SALES))
@@ -109,9 +128,16 @@ def forecast_job(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return run_forecast_job(spark, table_path(tables_dir, INVOICE_LINES), target)
 
 
-def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """One result table of a finished run, read over all its files with typed columns."""
-    return scan_csv(spark, _path(output_dir, name), RESULT_SCHEMAS[name])
+def read_result(spark: SparkSession, output_dir: str, name: str, source: str | None = None) -> DataFrame:
+    """One result table of a finished run, read over all its files with typed columns.
+
+    A CSV file or folder given as ``source`` is read instead of the run's own
+    table. The result has no rows where neither exists.
+    """
+    path = source or _path(output_dir, name)
+    if source is None and not path_exists(spark, path):
+        return spark.createDataFrame([], RESULT_SCHEMAS[name])
+    return scan_csv(spark, path, RESULT_SCHEMAS[name])
 
 
 def result_inventory(spark: SparkSession, output_dir: str) -> DataFrame:

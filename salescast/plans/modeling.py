@@ -150,7 +150,7 @@ def rolling_backtest(
     and all folds are fitted by one grouped aggregation and scored by one
     join, rather than one fit per fold.
     """
-    numbered = daily_ops.time_split(materialize(daily_table(spark, tables_dir)))
+    numbered = materialize(daily_ops.time_split(daily_table(spark, tables_dir)))
     fold = F.col("fold")
     origin = F.floor(F.col("n_days") * (F.lit(4) + fold) / F.lit(10))
     end = F.least(F.col("n_days"), origin + F.lit(horizon))

@@ -52,7 +52,7 @@ def filter_valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spine days with their totals, NULL (no sales) replaced by 0."""
-    daily = daily_ops.daily_totals(clean_lines(spark, tables_dir))
+    daily = materialize(daily_ops.daily_totals(clean_lines(spark, tables_dir)))
     spine = daily_ops.date_spine(daily_ops.series_bounds(daily))
     joined = spine.join(daily, "date", "left")
     return joined.fillna(0, subset=list(daily_ops.DAILY_MEASURES)).select("date", *daily_ops.DAILY_MEASURES)

@@ -19,19 +19,20 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, multi_line: bool = True) -> DataFrame:
     """Read a CSV file or folder with a header row.
 
     With a schema the header only names the columns and no inference pass is
     made; without one the types are inferred, as the batch job's CSV branch
-    does. Quoted text may span lines. An empty field reads as NULL, while an
+    does. Quoted text may span lines, so a file is read by one task; files without
+    such text are split between tasks with ``multi_line=False``. An empty field reads as NULL, while an
     empty quoted field (``""``) reads as empty text: the NULL marker is set
     to a character that never appears in text, so only a truly missing value
     becomes NULL.
     """
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("nullValue", "\u0000")
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
@@ -60,7 +61,7 @@ def scan_auto(spark: SparkSession, path: str, schema: T.StructType | str | None
     if fmt == "workbook":
         from salescast.sources.workbooks import scan_workbooks
 
-        return scan_workbooks(spark, path).drop("path", "sheet_row")
+        return scan_workbooks(spark, path, schema=schema).drop("path", "sheet_row")
     if fmt == "csv":
         return scan_csv(spark, path, schema)
     return scan_parquet(spark, path)

@@ -15,7 +15,8 @@ Sales sheets are typed by column name: ``InvoiceNo`` and ``StockCode`` stay
 text (a numeric cell becomes its integer digits), ``InvoiceDate`` is a
 serial day number from 1899-12-30 (rounded to the second) or
 ``MM/dd/yyyy HH:mm`` text, ``Quantity`` and ``CustomerID`` are integers and
-``UnitPrice`` is a double.
+``UnitPrice`` is a double. Sheets with other headers keep all their columns as
+text, with day numbers in date columns written out, unless the caller gives a schema.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescast.functions.columns import DATE_NAMES
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -50,9 +53,7 @@ SALES_SHEET_SCHEMA = T.StructType(
     ]
 )
 
-WORKBOOK_ROW_SCHEMA = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("sheet_row", T.IntegerType())] + SALES_SHEET_SCHEMA.fields
-)
+ROW_ORIGIN = [T.StructField("path", T.StringType()), T.StructField("sheet_row", T.IntegerType())]
 
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 _TEXT_DATE = re.compile(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$")
@@ -185,6 +186,13 @@ def _as_time(cell):
     return None
 
 
+def _as_date_text(cell):
+    """A day number as ``yyyy-MM-dd HH:mm:ss``; text stays as it is."""
+    if cell is None or cell[0] != "number":
+        return _as_text(cell)
+    return _as_time(cell).isoformat(sep=" ")
+
+
 _CONVERTERS = {
     "InvoiceNo": _as_code,
     "StockCode": _as_code,
@@ -196,9 +204,29 @@ _CONVERTERS = {
     "Country": _as_text,
 }
 
+_TYPE_CONVERTERS = {
+    T.StringType: _as_code,
+    T.LongType: _as_int,
+    T.DoubleType: _as_float,
+    T.TimestampNTZType: _as_time,
+}
+
+
+def _converter(field: T.StructField):
+    if field in SALES_SHEET_SCHEMA.fields:
+        return _CONVERTERS[field.name]
+    if isinstance(field.dataType, T.StringType) and field.name.lower() in DATE_NAMES:
+        return _as_date_text
+    if type(field.dataType) not in _TYPE_CONVERTERS:
+        raise ValueError(f"column {field.name!r}: workbook cells are read as string, bigint, double or timestamp_ntz")
+    return _TYPE_CONVERTERS[type(field.dataType)]
+
 
-def sales_sheet_rows(path: str, content: bytes, sheet_name: str | None = None) -> list[tuple]:
-    """Typed data rows of a workbook's sales sheet, with path and sheet row."""
+def sales_sheet_rows(
+    path: str, content: bytes, sheet_name: str | None = None, schema: T.StructType = SALES_SHEET_SCHEMA
+) -> list[tuple]:
+    """Typed data rows of a workbook's sheet, with path and sheet row."""
+    converters = [(field.name, _converter(field)) for field in schema.fields]
     rows = sheet_cells(content, sheet_name)
     header_cells = None
     out = []
@@ -208,32 +236,56 @@ def sales_sheet_rows(path: str, content: bytes, sheet_name: str | None = None) -
             by_name = {name: col for col, name in header_cells.items() if name is not None}
             continue
         values = []
-        for field in SALES_SHEET_SCHEMA.fields:
-            col = by_name.get(field.name)
-            values.append(_CONVERTERS[field.name](cells.get(col)) if col is not None else None)
+        for name, convert in converters:
+            col = by_name.get(name)
+            values.append(convert(cells.get(col)) if col is not None else None)
         out.append((path, number, *values))
     return out
 
 
-def _decode_files(batches: Iterator[pd.DataFrame], sheet_name: str | None) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in WORKBOOK_ROW_SCHEMA.fields]
+def _decode_files(batches: Iterator[pd.DataFrame], sheet_name: str | None, schema: T.StructType) -> Iterator[pd.DataFrame]:
+    columns = [*(f.name for f in ROW_ORIGIN), *schema.names]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = sales_sheet_rows(path, bytes(content), sheet_name)
+            rows = sales_sheet_rows(path, bytes(content), sheet_name, schema)
             frame = pd.DataFrame(rows, columns=columns)
-            for name in ("sheet_row", "Quantity", "CustomerID"):
-                frame[name] = frame[name].astype("Int64")
-            frame["InvoiceDate"] = pd.to_datetime(frame["InvoiceDate"])
+            frame["sheet_row"] = frame["sheet_row"].astype("Int64")
+            for field in schema.fields:
+                if isinstance(field.dataType, T.LongType):
+                    frame[field.name] = frame[field.name].astype("Int64")
+                elif isinstance(field.dataType, T.TimestampNTZType):
+                    frame[field.name] = pd.to_datetime(frame[field.name])
             yield frame
 
 
-def decode_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFrame:
-    """Sales-sheet rows of every workbook in a table of ``path``/``content`` rows.
+def decode_workbooks(files: DataFrame, sheet_name: str | None = None, schema: T.StructType = SALES_SHEET_SCHEMA) -> DataFrame:
+    """Sheet rows of every workbook in a table of ``path``/``content`` rows.
 
     Files are spread over tasks first, so each task decodes few files.
     """
     spread = files.select("path", "content").repartition("path")
-    return spread.mapInPandas(lambda it: _decode_files(it, sheet_name), WORKBOOK_ROW_SCHEMA)
+    return spread.mapInPandas(lambda it: _decode_files(it, sheet_name, schema), T.StructType(ROW_ORIGIN + schema.fields))
+
+
+def header_schema(files: DataFrame, sheet_name: str | None = None) -> T.StructType:
+    """The columns that the header rows of all workbooks name, in sheet order.
+
+    Sheets with only sales-sheet columns have that schema. Other columns are text.
+    Only the distinct column names reach the driver.
+    """
+
+    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["content"]:
+                _, cells = next(sheet_cells(bytes(content), sheet_name), (0, {}))
+                yield pd.DataFrame([(col, cell[1]) for col, cell in cells.items()], columns=["place", "name"])
+
+    named = files.select("content").mapInPandas(headers, "place int, name string").where("trim(name) != ''")
+    names = [row["name"] for row in named.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()]
+    known = {field.name: field for field in SALES_SHEET_SCHEMA.fields}
+    if set(names) <= set(known):
+        return SALES_SHEET_SCHEMA
+    return T.StructType([known.get(name, T.StructField(name, T.StringType())) for name in names])
 
 
 # Both suffixes; what isn't a zip archive of XML parts raises an error when decoded.
@@ -251,9 +303,17 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_workbooks(spark: SparkSession, path: str, sheet_name: str | None = None) -> DataFrame:
-    """First-sheet rows of every workbook file under ``path``."""
-    return decode_workbooks(read_workbook_files(spark, path), sheet_name)
+def scan_workbooks(
+    spark: SparkSession, path: str, sheet_name: str | None = None, schema: T.StructType | str | None = None
+) -> DataFrame:
+    """First-sheet rows of every workbook file under ``path``.
+
+    Without a schema the header rows name the columns, see ``header_schema``.
+    """
+    files = read_workbook_files(spark, path)
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    return decode_workbooks(files, sheet_name, schema or header_schema(files, sheet_name))
 
 
 def workbook_data(rows: DataFrame) -> DataFrame:

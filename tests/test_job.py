@@ -9,7 +9,10 @@ import shutil
 
 import pytest
 
+from salescast.operators.clean import clean_sales
+from salescast.operators.daily import daily_features, daily_totals
 from salescast.plans import job, modeling
+from salescast.sources.tables import read_table, table_path
 from tests.oracle import assert_rows_match
 
 
@@ -67,3 +70,28 @@ def test_inventory_tolerates_missing_table(spark, run, tmp_path):
     n = rows[job.DAILY_SALES]["rows"]
     assert rows[job.LR_TEST_PREDICTIONS]["rows"] == n - (4 * n) // 5
     assert rows[job.LR_TEST_PREDICTIONS]["last_date"] == rows[job.DAILY_SALES]["last_date"]
+
+
+def test_actual_revenue_stands_beside_its_prediction(spark, run):
+    out, _ = run
+    actual = {r["date"]: r["daily_revenue"] for r in job.read_result(spark, out, job.DAILY_SALES).collect()}
+    predicted = {r["date"]: r["prediction"] for r in job.read_result(spark, out, job.LR_TEST_PREDICTIONS).collect()}
+    rows = [tuple(r) for r in job.compare_actual(spark, out).collect()]
+    assert rows == [(day, actual[day], predicted[day]) for day in sorted(predicted)]
+
+
+def test_result_from_another_source(spark, run, tmp_path):
+    out, _ = run
+    nowhere = str(tmp_path / "nowhere")
+    table = job.read_result(spark, nowhere, job.DAILY_SALES)
+    assert table.count() == 0 and "daily_revenue" in table.columns
+    given = job.read_result(spark, nowhere, job.DAILY_SALES, source=os.path.join(out, job.DAILY_SALES))
+    assert given.count() == job.read_result(spark, out, job.DAILY_SALES).count()
+
+
+def test_job_over_till_receipts(spark, small_dir, tmp_path):
+    out = str(tmp_path / "receipts")
+    job.run_forecast_job(spark, table_path(small_dir, "store_orders"), out, invoice="ReceiptId").collect()
+    lines = clean_sales(read_table(spark, small_dir, "store_orders"))
+    want = daily_features(daily_totals(lines, invoice="ReceiptId")).collect()
+    assert_rows_match(job.read_result(spark, out, job.DAILY_SALES).collect(), want)

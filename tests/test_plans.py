@@ -1,5 +1,5 @@
 """Physical plan shape: pruned scans, one scan per daily table, no Python
-in the cleaning path."""
+in the cleaning path; and series by brand, country and shop."""
 
 from __future__ import annotations
 
@@ -7,7 +7,11 @@ import contextlib
 import io
 import re
 
-from salescast.plans import reports, series
+from pyspark.sql import functions as F
+
+from salescast.operators import daily
+from salescast.plans import common, reports, series
+from tests.oracle import assert_rows_match
 
 
 def _plan(df) -> str:
@@ -37,3 +41,26 @@ def test_report_reads_only_needed_columns(spark, small_dir):
     assert len(scans) == 1
     columns = {c.split("#")[0].strip() for c in scans[0].split(",")}
     assert columns == {"StockCode", "Quantity", "InvoiceDate", "UnitPrice"}
+
+
+def test_brand_of_untidy_stock_codes(spark):
+    products = spark.createDataFrame([("A1", "Acme"), ("B2", None), ("C3", "Acme")], "StockCode string, Brand string")
+    lines = [("a1",), ("A1 ",), (" c3",), ("b2",), ("Z9",), (None,)]
+    rows = series.lines_with_brand(spark.createDataFrame(lines, "StockCode string"), products).collect()
+    assert {(r["StockCode"], r["Brand"]) for r in rows} == {
+        ("a1", "Acme"), ("A1 ", "Acme"), (" c3", "Acme"), ("b2", None), ("Z9", None), (None, None),
+    }
+    assert len(rows) == len(lines)
+
+
+def test_keyed_series_equal_separate_series(spark, small_dir):
+    country = common.clean_lines(spark, small_dir).where("Country is not null").first()["Country"]
+    alone = common.clean_lines(spark, small_dir).where(F.col("Country") == country)
+    together = series.daily_sales_by_country(spark, small_dir).where(F.col("Country") == country).drop("Country")
+    assert_rows_match(together.collect(), daily.daily_features(daily.daily_totals(alone)).collect())
+
+    store = series.store_lines(spark, small_dir).where("store_id is not null").first()["store_id"]
+    alone = series.store_lines(spark, small_dir).where(F.col("store_id") == store)
+    totals = daily.daily_totals(alone, ts="ts", quantity="quantity", price="unit_price", invoice="invoice")
+    together = series.daily_sales_by_store(spark, small_dir).where(F.col("StoreId") == store).drop("StoreId")
+    assert_rows_match(together.collect(), daily.daily_features(totals).collect())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salescast.operators.daily import daily_features, daily_totals
 from salescast.operators.clean import clean_sales
-from salescast.plans import upsert
+from salescast.plans import upsert, workbooks
 from salescast.sources import files
 from salescast.sources.workbooks import SALES_SHEET_SCHEMA, decode_workbooks, sales_sheet_rows, scan_workbooks
 from tests.oracle import assert_rows_match
@@ -202,3 +202,41 @@ def test_named_sheet_can_be_read():
     assert first[0][1][0] == ("text", "InvoiceNo")
     with pytest.raises(ValueError):
         list(sheet_cells(content, "Missing"))
+
+
+def test_workbook_with_other_headers_equals_its_parquet_copy(spark, scratch_dir):
+    names = ["Receipt", "OrderDate", "Qty", "Price", "Note"]
+    lines = [("7", "45292.5", 2, 1.5), ("8", "2024-01-03 10:00:00", -1, 0.25), ("8", "no time", 4, 9.0)]
+
+    def text(cell, value):
+        return f'<c r="{cell}" t="inlineStr"><is><t>{value}</t></is></c>'
+
+    sheet = '<row r="1">' + "".join(text(f"{chr(65 + i)}1", name) for i, name in enumerate(names)) + "</row>"
+    for r, (receipt, when, quantity, price) in enumerate(lines, 2):
+        date = f'<c r="B{r}"><v>{when}</v></c>' if r == 2 else text(f"B{r}", when)
+        numbers = f'<c r="C{r}"><v>{quantity}</v></c><c r="D{r}"><v>{price}</v></c>'
+        sheet += f'<row r="{r}"><c r="A{r}"><v>{receipt}</v></c>{date}{numbers}{text(f"E{r}", "kept")}</row>'
+    book = os.path.join(scratch_dir, "orders.xls")
+    with open(book, "wb") as fh:
+        fh.write(_xlsx(sheet, []))
+    loaded = files.scan_auto(spark, book)
+    assert loaded.columns == names and {r["Note"] for r in loaded.collect()} == {"kept"}
+
+    copy = os.path.join(scratch_dir, "orders.parquet")
+    typed = [(receipt, "2024-01-01 12:00:00" if i == 0 else when, quantity, price) for i, (receipt, when, quantity, price) in enumerate(lines)]
+    spark.createDataFrame(typed, "Receipt string, OrderDate string, Qty long, Price double").write.parquet(copy)
+    daily = [
+        sorted(tuple(r) for r in daily_features(daily_totals(clean_sales(files.scan_auto(spark, path)), invoice="Receipt")).collect())
+        for path in (book, copy)
+    ]
+    assert daily[0] == daily[1] and len(daily[0]) == 3
+
+    chosen = files.scan_auto(spark, book, "Price double, Qty bigint")
+    assert sorted(tuple(r) for r in chosen.collect()) == [(0.25, -1), (1.5, 2), (9.0, 4)]
+
+
+def test_workbook_exports_hold_every_sheet_row(spark, small_dir):
+    want = workbooks.scan_workbooks(spark, small_dir).drop("path", "sheet_row").collect()
+    assert want
+    assert_rows_match(workbooks.workbooks_to_parquet(spark, small_dir).collect(), want)
+    assert_rows_match(workbooks.workbooks_to_csv(spark, small_dir).collect(), want)
