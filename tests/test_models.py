@@ -80,6 +80,21 @@ def test_regression_metrics_brute_force(spark, split):
     assert got["r2"] == pytest.approx(1 - np.sum((y - p) ** 2) / np.sum((y - y.mean()) ** 2), rel=1e-9)
 
 
+def test_leak_free_model_matches_a_separate_fit(spark, small_dir, split):
+    days = [r.asDict() for r in split.orderBy("date").collect()]
+    revenue = [d["daily_revenue"] for d in days]
+    for i, day in enumerate(days):
+        for n in (3, 7):
+            day[f"rolling_avg_{n}"] = float(np.mean(revenue[max(0, i - n) : i])) if i else 0.0
+    origin = len(days) * 8 // 10
+    intercept, mean, std, coef = _ridge_numpy(days[:origin], REVENUE_FEATURES, "daily_revenue")
+    x = np.array([[d[f] for f in REVENUE_FEATURES] for d in days[origin:]], dtype=float)
+    y, p = np.array(revenue[origin:]), intercept + (x - mean) / std @ coef
+    got = modeling.leak_free_revenue_model(spark, small_dir).first()
+    assert got["rmse"] == pytest.approx(math.sqrt(np.mean((y - p) ** 2)), rel=1e-5)
+    assert got["r2"] == pytest.approx(1 - np.sum((y - p) ** 2) / np.sum((y - y.mean()) ** 2), rel=1e-5, abs=1e-6)
+
+
 def test_r2_is_null_for_constant_label(spark):
     df = spark.createDataFrame([(5.0, 4.0), (5.0, 6.0)], "daily_revenue double, prediction double")
     assert models.regression_metrics(df).first()["r2"] is None
