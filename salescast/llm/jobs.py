@@ -97,13 +97,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to WARC archives in the work folder and read them back.
 
     Length and digest of a response are taken from the payload read back, those of
-    a revisit from its headers.
+    a revisit from its headers. Pages without an id come back without one.
     """
     warc.register(spark)
     path = work_dir(spark, "warc")
     warc.archive_records(read_table(spark, tables_dir, "pages")).write.format("warc").mode("append").save(path)
     records = spark.read.format("warc").load(path)
-    number = lambda name: F.regexp_extract(name, "([0-9-]+)>$", 1).cast("long")
+    number = lambda name: F.nullif(F.regexp_extract(name, "^<urn:page:([0-9-]+)>$", 1), F.lit("")).cast("long")
     stored = F.col("record_type") == "response"
     return records.select(
         number("record_id").alias("page_id"),

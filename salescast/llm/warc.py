@@ -198,9 +198,10 @@ def archive_records(pages: DataFrame, key: str = "page_id", uri: str = "url", bo
     """WARC records of pages, with repeated payloads of at least ``least`` bytes as revisits.
 
     The row with the smallest key keeps the payload; the others refer to it. A
-    NULL body is an empty payload. Rows with a NULL key are left out.
+    NULL body is an empty payload. A row with a NULL key keeps its payload under a
+    generated record id.
     """
-    rows = pages.where(F.col(f"`{key}`").isNotNull()).select(
+    rows = pages.select(
         F.col(f"`{key}`").alias("key"), F.col(f"`{uri}`").alias("target_uri"), F.coalesce(F.col(f"`{body}`").cast("binary"), F.lit(b"")).alias("payload")
     )
     rows = rows.withColumns({"payload_digest": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload").cast("long")})
@@ -209,7 +210,7 @@ def archive_records(pages: DataFrame, key: str = "page_id", uri: str = "url", bo
     revisit = F.coalesce(F.col("first") != F.col("key"), F.lit(False))
     name = lambda column: F.format_string("<urn:page:%s>", column.cast("string"))
     return rows.select(
-        name(F.col("key")).alias("record_id"),
+        F.when(F.col("key").isNull(), F.format_string("<urn:uuid:%s>", F.uuid())).otherwise(name(F.col("key"))).alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         "target_uri",
         F.when(revisit, name(F.col("first"))).alias("refers_to"),
