@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.components import connected_components
-from salescast.llm.texts import WordHasher, lower_ascii, mixed, text_blocks, word_bounds
+from salescast.llm.texts import WordHasher, mixed, shingle_sets
 
 COORDINATES = 16
 MATCHES = 5
@@ -37,33 +37,6 @@ REPOSTED = 8
 BROADCAST_IDS = 1_000_000
 
 
-def shingle_sets(column: pa.Array, words: int, hasher: WordHasher) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle hashes of each text.
-
-    Words are compared with A-Z in lower case. A text with fewer words than a
-    shingle has its whole word sequence as one; without words the set is empty.
-    """
-    factors = mixed(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
-    for _, _, data, offsets in text_blocks(column):
-        data = lower_ascii(data)
-        starts, ends, counts = word_bounds(data, offsets)
-        keys = hasher(data, starts, ends)
-        sums = np.zeros(len(keys), np.uint64)
-        for place in range(words):
-            sums[: max(len(keys) - place, 0)] += keys[place:] * factors[place]
-        sums = mixed(sums)
-        begin = 0
-        for count in counts.tolist():
-            if count >= words:
-                yield np.unique(sums[begin : begin + count - words + 1])
-            elif count:
-                part = keys[begin : begin + count] * factors[:count]
-                yield mixed(np.array([part.sum(dtype=np.uint64) + np.uint64(count)]))
-            else:
-                yield sums[:0]
-            begin += count
-
-
 def sketches(docs: DataFrame, words: int) -> DataFrame:
     """``(id, shingles, digest, signature)`` of ``docs (id, body)``."""
 
