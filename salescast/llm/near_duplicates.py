@@ -6,20 +6,14 @@
    signature. Two texts that agree in at least ``MATCHES`` coordinates agree in
    one of the first ``COORDINATES - MATCHES + 1``, so only that prefix is posted;
    the others are counted where a pair meets, and lists of one text are skipped.
-3. In a list too long for pairs, every text is compared with one hub only, the
-   text that shares most with others. Texts linked to the hub are connected. Texts
-   near it that aren't linked are described by what they add to the hub and lack of
-   it, a few shingles, from which their overlap with every other near text follows
-   exactly. Texts far from it are posted again under coordinates in which they differ
-   from the hub, in lists that the hub and its near copies have left, until none is
-   long.
+3. The texts of lists too long for pairs, such as large groups of copies, are linked
+   by the exact join on n-gram prefixes, which compares them with hubs.
 4. Candidates are confirmed on the full shingle sets, and links give components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.components import connected_components
+from salescast.llm.overlap_join import text_links
 from salescast.llm.texts import WordHasher, mixed, shingle_sets
 
 COORDINATES = 16
 MATCHES = 5
-LONG_LIST = 100
-PAIRS_AT_ONCE = 200_000
-REPOSTED = 8
-BROADCAST_IDS = 1_000_000
+LONG_LIST = 50
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -61,107 +53,38 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {docs.schema['id'].dataType.simpleString()}, shingles long, digest long, signature array<int>")
 
 
-def compare(pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirm ``pairs (a, b, family, apart, a_body, b_body)`` on their full shingle sets.
+def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The linked ones of ``pairs (a, b)``, by the full shingle sets of their texts."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = docs.join(ids, "id", "left_semi")
+    rows = pairs.join(needed.select(F.col("id").alias("a"), F.col("body").alias("a_body")), "a")
+    rows = rows.join(needed.select(F.col("id").alias("b"), F.col("body").alias("b_body")), "b")
 
-    Returns ``linked`` and, where ``family`` isn't NULL, how ``a`` lies to its hub
-    ``b``: ``near`` and ``far`` (a link joins two near or two far texts, so the
-    ranges overlap), both sizes, and for near texts the shingles ``added`` and
-    ``lacking``.
-    """
-    slack = 1 - percent / 100
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, none = WordHasher(), np.zeros(0, np.int64)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
         for batch in batches:
-            rows: list[tuple] = []
-            sets = zip(shingle_sets(batch.column(4), words, hasher), shingle_sets(batch.column(5), words, hasher))
-            for (left, right), alone in zip(sets, batch.column(2).is_null().to_pylist()):
+            linked = []
+            for left, right in zip(shingle_sets(batch.column(2), words, hasher), shingle_sets(batch.column(3), words, hasher)):
                 place = np.minimum(np.searchsorted(right, left), len(right) - 1)
-                shared = right[place] == left
-                common = int(shared.sum())
-                alike = common / (len(left) + len(right) - common)
-                linked = 100 * common >= percent * (len(left) + len(right) - common)
-                near, far, added, lacking = not alone and alike >= 0.4, not alone and alike < 0.4 + slack + 0.01, none, none
-                if near:
-                    added, lacking = left[~shared].astype(np.int64), np.setdiff1d(right, left, assume_unique=True).astype(np.int64)
-                rows.append((linked, near, far, len(left), len(right), added, lacking))
-            kinds = (*[pa.bool_()] * 3, *[pa.int64()] * 2, *[pa.list_(pa.int64())] * 2)
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 7, kinds)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], *columns], names=["a", "b", "family", "apart", "linked", "near", "far", "a_size", "b_size", "added", "lacking"]
-            )
+                common = int((right[place] == left).sum())
+                linked.append(100 * common >= percent * (len(left) + len(right) - common))
+            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.select("a", "b", "family", "apart", "a_body", "b_body").mapInArrow(
-        confirm,
-        f"a {kind}, b {kind}, family long, apart array<long>, linked boolean, near boolean, far boolean, "
-        "a_size long, b_size long, added array<long>, lacking array<long>",
-    )
-
-
-def _with_bodies(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The texts of both sides. Ids are broadcast to the scan of the texts if they
-    are few, so that only texts in pairs are shuffled."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    docs = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
-    left = pairs.join(docs.select(F.col("id").alias("a"), F.col("body").alias("a_body")), "a")
-    return left.join(docs.select(F.col("id").alias("b"), F.col("body").alias("b_body")), "b")
-
-
-def _near_hubs(checked: DataFrame, percent: int) -> DataFrame:
-    """Links of texts near a hub but not linked to it, by exact overlaps."""
-    near = checked.where("near").withColumn("kept", F.expr("a_size - size(added)"))
-    common = "(l.b_size - size(array_union(l.lacking, r.lacking)) + size(array_intersect(l.added, r.added)))"
-    bound = "(least(l.kept, r.kept) + least(size(l.added), size(r.added)))"
-    enough = "{0} * {1} >= {2} * (l.a_size + r.a_size)"
-    met = " and ".join(
-        ["l.family = r.family and l.a != r.a", "(r.linked or l.a < r.a)", *(enough.format(100 + percent, x, percent) for x in (bound, common))]
-    )
-    return near.where("not linked").alias("l").join(near.alias("r"), F.expr(met)).select(F.col("l.a").alias("a"), F.col("r.a").alias("b"))
-
-
-def _agreeing() -> str:
-    """Whether the signatures of a joined pair agree often enough for a link."""
-    return f"size(filter(zip_with(l.signature, r.signature, (x, y) -> x = y), same -> same)) >= {MATCHES}"
+    return rows.select("a", "b", "a_body", "b_body").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def find_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between ``sets (id, signature)``, enough to connect every class."""
-    postings = sets.select("id", "signature", F.posexplode(F.slice("signature", 1, COORDINATES - MATCHES + 1)).alias("coordinate", "value")).select(
-        F.xxhash64("coordinate", "value").alias("key"), "id", F.lit(0).cast("long").alias("family"), "signature"
-    )
-    found = []
-    while True:
-        rows = postings.join(postings.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key").checkpoint()
-        # The sum of the list sizes over their rows is twice the number of pairs in all lists.
-        few = (rows.agg(F.sum("size")).first()[0] or 0) <= 2 * PAIRS_AT_ONCE
-        is_long = F.lit(False) if few else F.col("size") > LONG_LIST
-        short, long = rows.where(~is_long), rows.where(is_long)
-        near = short.alias("l").join(short.alias("r"), F.expr(f"l.key = r.key and l.id < r.id and {_agreeing()}"))
-        near = near.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.lit(None).cast("long").alias("family"))
-        company = long.groupBy("id").agg((-F.sum("size")).alias("company"))
-        hubs = long.join(company, "id").groupBy("key").agg(F.min(F.struct("company", "id", "signature")).alias("hub"))
-        far = long.join(hubs, "key").where("id != hub.id").withColumn("family", F.xxhash64("family", "hub.id"))
-        differing = f"filter(sequence(0, {COORDINATES - 1}), i -> signature[i] != hub.signature[i])"
-        far = far.select(
-            F.col("id").alias("a"),
-            F.col("hub.id").alias("b"),
-            "family",
-            F.expr(f"transform(slice({differing}, 1, {REPOSTED}), i -> xxhash64(family, i, signature[i]))").alias("apart"),
-            (F.size(F.expr(differing)) >= COORDINATES - 1).alias("unlike"),
-        )
-        empty = F.array().cast("array<bigint>")
-        pairs = near.distinct().withColumns({"apart": empty, "unlike": F.lit(False)}).unionByName(far.dropDuplicates(["a", "b", "family"])).checkpoint()
-        if pairs.isEmpty():
-            break
-        likely = pairs.where("not unlike").drop("unlike")
-        checked = compare(_with_bodies(likely, docs), words, percent).checkpoint()
-        found += [checked.where("linked").select("a", "b"), _near_hubs(checked, percent).checkpoint()]
-        again = pairs.where("unlike").unionByName(checked.where("far"), allowMissingColumns=True)
-        again = again.select(F.col("a").alias("id"), "family", F.explode("apart").alias("key"))
-        postings = again.join(sets.select("id", "signature"), "id").select("key", "id", "family", "signature")
-    return reduce(DataFrame.unionByName, found) if found else sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    postings = sets.select("id", "signature", F.posexplode(F.slice("signature", 1, COORDINATES - MATCHES + 1)).alias("coordinate", "value"))
+    postings = postings.select(F.xxhash64("coordinate", "value").alias("key"), "id", "signature")
+    rows = postings.join(postings.groupBy("key").agg(F.count("*").alias("many")).where("many > 1"), "key").checkpoint()
+    short = rows.where(F.col("many") <= LONG_LIST)
+    agreeing = f"size(filter(zip_with(l.signature, r.signature, (x, y) -> x = y), same -> same)) >= {MATCHES}"
+    pairs = short.alias("l").join(short.alias("r"), F.expr(f"l.key = r.key and l.id < r.id and {agreeing}"))
+    links = confirm(pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct().checkpoint(), docs, words, percent)
+    crowded = rows.where(F.col("many") > LONG_LIST).select("id").distinct()
+    return links if crowded.isEmpty() else links.unionByName(text_links(docs, words, percent, crowded))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

@@ -9,11 +9,11 @@ n-grams and classes guard against all that a link allows. Which n-grams are freq
 read from counts of hash values over all texts. A wrong guess costs time, never a link.
 
 **Verification.** All texts of a list are compared with its hub, the text that meets most
-others. A text linked to its hub needs no further links, except to texts that aren't. For
-those, a text is described by its difference from the hub. Differences of linked texts
-overlap, unless both texts are linked to the hub, so they are posted and compared in the
-same way. Lists with few unlinked texts are compared pair by pair, others get a hub of
-their own. So work grows with the number of texts in a group, not with that of its pairs.
+others. A text linked to its hub needs no further links, except to texts that aren't. To
+find those, every text is described by its difference from the hub. Differences of linked
+texts overlap, unless both texts are linked to the hub, so they are posted in turn. Their
+lists hold a small part of a group. Those with few unlinked texts are compared pair by
+pair, on the differences alone; others get a hub of their own.
 """
 
 from __future__ import annotations
@@ -262,6 +262,17 @@ def overlap_links(lists: DataFrame, docs: DataFrame, ranks: Broadcast, words: in
     return reduce(DataFrame.unionByName, found)
 
 
+def text_links(docs: DataFrame, words: int, percent: int, among: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect all linked texts of ``docs (id, body)`` among some ids.
+
+    Texts with equal n-grams should come in once.
+    """
+    ranks, frequent = ngram_ranks(count_ngrams(docs, words))
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    posted = posted_texts(docs, shared, frequent, words, percent).select("id", "keys").join(among, "id", "left_semi")
+    return overlap_links(posted.select("id", F.explode("keys").alias("key")).distinct(), docs, shared, words, percent)
+
+
 def overlap_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """``(key, n_shingles, component_id)`` for every row.
 
