@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.llm import bpe, inner_product, language, near_duplicates, packing, personal_data, quality_rules, rule_ensemble, toxicity, warc
+from salescast.llm import bpe, inner_product, language, near_duplicates, overlap_join, packing, personal_data, quality_rules, rule_ensemble, toxicity, warc
 from salescast.llm.samples import remainder
 from salescast.sources.tables import checkpoint_root, read_table, work_dir
 
@@ -87,6 +87,12 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"), words=3, percent=85)
 
 
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of every document by links of similarity 0.8 on five-word shingles."""
+    checkpoint_root(spark)
+    return overlap_join.overlap_classes(read_table(spark, tables_dir, "documents"), words=5, percent=80)
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     rows = read_table(spark, tables_dir, "embeddings")
