@@ -8,8 +8,8 @@ ones fall into small classes by hash and are posted in pairs of one class. A cla
 n-grams and classes guard against all that a link allows. Which n-grams are frequent is
 read from counts of hash values over all texts. A wrong guess costs time, never a link.
 
-**Verification.** All texts of a list are compared with its hub, the text that meets most
-others. A text linked to its hub needs no further links, except to texts that aren't. To
+**Verification.** In short lists, pairs that share enough keys are compared. In others, all
+texts of similar size are compared with a hub, the text that meets most others. A text linked to its hub needs no further links, except to texts that aren't. To
 find those, every text is described by its difference from the hub. Differences of linked
 texts overlap, unless both texts are linked to the hub, so they are posted in turn. Their
 lists hold a small part of a group. Those with few unlinked texts are compared pair by
@@ -18,6 +18,7 @@ pair, on the differences alone; others get a hub of their own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -35,7 +36,9 @@ COUNTERS = 1 << 16
 FREQUENT = (4, 50)
 #: Texts of fewer n-grams than two to this power post frequent n-grams alone.
 PAIRED_FROM = 5
-#: Unlinked texts of a list that are still compared with all others in it.
+#: Texts of a list that are compared pair by pair; longer lists get a hub.
+SHORT = 8
+#: Unlinked texts of a hub's list that are still compared with all others in it.
 FEW = 500
 
 _HASH = np.uint64((1 << 56) - 1)
@@ -105,23 +108,27 @@ def prefix_keys(found: np.ndarray, frequent: int, percent: int) -> np.ndarray:
 
 
 def posted_texts(docs: DataFrame, ranks: Broadcast, frequent: int, words: int, percent: int) -> DataFrame:
-    """``(id, shingles, digest, check, keys)`` of ``docs (id, body)``; texts without words have no keys."""
+    """``(id, shingles, digest, check, single, keys)`` of ``docs (id, body)``.
+
+    ``single`` tells that no key stands for a pair of n-grams. Texts without words have no keys.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, single, keys = [], [], [], []
             for found in shingle_sets(batch.column(1), words, hasher):
                 sizes.append(len(found))
                 digests.append([mixed(found + np.uint64(turn)).sum(dtype=np.uint64) for turn in (1, 2)])
                 keys.append(prefix_keys(ordered(found, ranks.value), frequent, percent) if len(found) else found)
+                single.append(len(keys[-1]) == len(found) + (-percent * len(found)) // 100 + 1)
             digest = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]), _listed(keys)],
-                names=["id", "shingles", "digest", "check", "keys"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]), pa.array(single, pa.bool_()), _listed(keys)],
+                names=["id", "shingles", "digest", "check", "single", "keys"],
             )
 
-    return docs.mapInArrow(post, f"id {docs.schema['id'].dataType.simpleString()}, shingles long, digest long, check long, keys array<long>")
+    return docs.mapInArrow(post, f"id {docs.schema['id'].dataType.simpleString()}, shingles long, digest long, check long, single boolean, keys array<long>")
 
 
 def _listed(arrays: list[np.ndarray]) -> pa.Array:
@@ -228,14 +235,40 @@ def _pairwise(lists: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return linked.groupBy("family", "a", F.when(~F.col("b_side.joined"), F.col("b")).alias("other")).agg(F.min("b").alias("b")).select("a", "b")
 
 
+def _likely(short: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """Pairs of short lists that share enough keys.
+
+    All n-grams that two texts share are in both prefixes or beyond one of them. So if the
+    prefixes share too few, counting those in ``crowded`` lists as shared, there is no link.
+    """
+    met = f"l.key = r.key and l.id < r.id and 100 * least(l.shingles, r.shingles) >= {percent} * greatest(l.shingles, r.shingles)"
+    pairs = short.alias("l").join(short.alias("r"), F.expr(met)).groupBy(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+    pairs = pairs.agg(F.count("*").alias("shared"), F.first(F.struct(F.expr("l.single and r.single").alias("single"), "l.shingles", F.col("r.shingles").alias("others"))).alias("of"))
+    for side in ("a", "b"):
+        pairs = pairs.join(crowded.select(F.col("id").alias(side), F.col("lists").alias(f"{side}_lists")), side, "left")
+    beyond = f"greatest({percent} * of.shingles + 99, {percent} * of.others + 99) div 100 - 1"
+    shared = "shared + least(coalesce(a_lists, 0), coalesce(b_lists, 0))"
+    return pairs.where(f"not of.single or {100 + percent} * ({shared} + {beyond}) >= {percent} * (of.shingles + of.others)").select("a", "b")
+
+
 def overlap_links(lists: DataFrame, docs: DataFrame, ranks: Broadcast, words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all linked texts which share a key of ``lists (key, id)``."""
+    """Links ``(a, b)`` that connect all linked texts which share a key of
+    ``lists (key, id, shingles, single)``."""
+    lists = lists.repartition("key")
     rows = lists.join(lists.groupBy("key").agg(F.count("*").alias("many")).where("many > 1"), "key").checkpoint()
+    crowded = rows.where(F.col("many") > SHORT)
+    near = _likely(rows.where(F.col("many") <= SHORT), crowded.groupBy("id").agg(F.count("*").alias("lists")), percent)
+    # Sizes of linked texts lie in one band or in neighbouring ones, so each text joins two.
+    # Bands are a little wider than a link allows, for rounding.
+    band = F.floor(F.log("shingles") / (-1.001 * math.log(percent / 100))) if percent < 100 else F.col("shingles")
+    rows = crowded.select("id", F.explode(F.array(band, band + 1)).alias("band"), "key").select("id", F.xxhash64("key", "band").alias("key")).distinct()
+    rows = rows.join(rows.groupBy("key").agg(F.count("*").alias("many")).where("many > 1"), "key").checkpoint()
     company = rows.groupBy("id").agg((-F.sum("many")).alias("company"))
     hubs = rows.join(company, "id").groupBy("key").agg(F.min(F.struct("company", "id")).alias("hub"))
     pairs = rows.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub.id").alias("b")).where("a != b").distinct()
     families = pairs.groupBy("b").agg((F.count("*") == 1).alias("alone"))
-    pairs = pairs.join(families, "b").withColumn("family", F.xxhash64("b"))
+    pairs = pairs.join(families, "b").select("a", "b", F.xxhash64("b").alias("family"), "alone")
+    pairs = pairs.unionByName(near.select("a", "b", F.lit(0).cast("long").alias("family"), F.lit(True).alias("alone"))).checkpoint()
     members = _compare_texts(pairs, docs, ranks, words, percent).checkpoint()
     found = []
     while True:
@@ -269,8 +302,8 @@ def text_links(docs: DataFrame, words: int, percent: int, among: DataFrame) -> D
     """
     ranks, frequent = ngram_ranks(count_ngrams(docs, words))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    posted = posted_texts(docs, shared, frequent, words, percent).select("id", "keys").join(among, "id", "left_semi")
-    return overlap_links(posted.select("id", F.explode("keys").alias("key")).distinct(), docs, shared, words, percent)
+    posted = posted_texts(docs, shared, frequent, words, percent).join(among, "id", "left_semi")
+    return overlap_links(posted.select("id", "shingles", "single", F.explode("keys").alias("key")), docs, shared, words, percent)
 
 
 def overlap_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -288,7 +321,7 @@ def overlap_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     posted = posted_texts(docs, shared, frequent, words, percent).checkpoint()
     some = posted.where("shingles > 0 and id is not null")
     sets = some.groupBy("digest", "check").agg(F.min("id").alias("id")).checkpoint()
-    lists = some.join(sets, ["digest", "check", "id"], "left_semi").select("id", F.explode("keys").alias("key")).distinct()
+    lists = some.join(sets, ["digest", "check", "id"], "left_semi").select("id", "shingles", "single", F.explode("keys").alias("key"))
     components = connected_components(overlap_links(lists, docs.where("id is not null"), shared, words, percent))
     classes = sets.join(components, "id", "left").select("digest", "check", F.coalesce("component", "id").alias("component"))
     rows = posted.join(classes, ["digest", "check"], "left")

@@ -55,6 +55,7 @@ def test_components_match_all_pairs(spark, monkeypatch, few, frequent, words, pe
     """Small limits take groups of near copies through pairs of n-grams and several hubs."""
     checkpoint_root(spark)
     monkeypatch.setattr(overlap_join, "FEW", few)
+    monkeypatch.setattr(overlap_join, "SHORT", min(few, 8))
     monkeypatch.setattr(overlap_join, "FREQUENT", frequent)
     chance = random.Random(percent + few)
     texts = ODD + ["w1 w2 w3 w4 w5 w6"] * 3
