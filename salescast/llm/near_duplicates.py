@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from salescast.llm.components import connected_components
 from salescast.llm.overlap_join import text_links
+from salescast.llm.samples import picked
 from salescast.llm.texts import WordHasher, mixed, shingle_sets
 
 COORDINATES = 16
@@ -55,8 +56,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The linked ones of ``pairs (a, b)``, by the full shingle sets of their texts."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = docs.join(ids, "id", "left_semi")
+    needed = picked(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     rows = pairs.join(needed.select(F.col("id").alias("a"), F.col("body").alias("a_body")), "a")
     rows = rows.join(needed.select(F.col("id").alias("b"), F.col("body").alias("b_body")), "b")
 

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.components import connected_components
+from salescast.llm.samples import picked
 from salescast.llm.texts import WordHasher, mixed, shingle_sets
 
 COUNTERS = 1 << 16
@@ -181,8 +182,7 @@ def _compare_texts(pairs: DataFrame, docs: DataFrame, ranks: Broadcast, words: i
 
     A member that is ``alone`` with its hub gets no difference.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = docs.join(ids, "id", "left_semi")
+    needed = picked(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     rows = pairs.join(needed.select(F.col("id").alias("a"), F.col("body").alias("a_body")), "a")
     rows = rows.join(needed.select(F.col("id").alias("b"), F.col("body").alias("b_body")), "b")
 
@@ -227,7 +227,8 @@ def _pairwise(lists: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     close = f"{100 + percent} * abs(l.many - r.many) <= {100 - percent} * (l.size + r.size)"
     open_pair = "not (l.joined and r.joined) and (r.linked or l.near and r.near and l.a < r.a)"
     met = lists.where("not linked").alias("l").join(lists.alias("r"), F.expr(f"l.key = r.key and l.a != r.a and {open_pair} and {close}"))
-    met = met.select("l.family", F.col("l.a").alias("a"), F.col("r.a").alias("b")).distinct()
+    met = met.select("l.family", F.col("l.a").alias("a"), F.col("r.a").alias("b")).distinct().checkpoint()
+    members = picked(members, met.select("family", F.explode(F.array("a", "b")).alias("a")))
     side = lambda name: members.select("family", F.col("a").alias(name), F.struct("size", "apart", "joined").alias(f"{name}_side"))
     shared = "size(array_intersect(a_side.apart, b_side.apart))"
     exact = f"{100 + percent} * (size(a_side.apart) + size(b_side.apart) - 2 * {shared}) <= {100 - percent} * (a_side.size + b_side.size)"
@@ -283,6 +284,8 @@ def overlap_links(lists: DataFrame, docs: DataFrame, ranks: Broadcast, words: in
             break
         found.append(_pairwise(lists.where(F.col("far") <= FEW), members, percent).checkpoint())
         long = lists.where(F.col("far") > FEW)
+        if long.isEmpty():
+            break
         hubs = long.groupBy("key").agg(F.min(F.struct("many", "a")).alias("hub"))
         pairs = long.join(hubs, "key").select("family", "a", F.col("hub.a").alias("b"), "key").where("a != b")
         side = lambda name, held: members.select("family", F.col("a").alias(name), F.struct("size", "joined", "apart").alias(held))
@@ -290,8 +293,6 @@ def overlap_links(lists: DataFrame, docs: DataFrame, ranks: Broadcast, words: in
         # The members of a list share one difference, which the next hub no longer has:
         # lists shrink with every turn.
         members = _compare_differences(pairs.withColumn("family", F.col("key")), percent).checkpoint()
-        if members.isEmpty():
-            break
     return reduce(DataFrame.unionByName, found)
 
 
@@ -302,7 +303,7 @@ def text_links(docs: DataFrame, words: int, percent: int, among: DataFrame) -> D
     """
     ranks, frequent = ngram_ranks(count_ngrams(docs, words))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    posted = posted_texts(docs, shared, frequent, words, percent).join(among, "id", "left_semi")
+    posted = picked(posted_texts(docs, shared, frequent, words, percent), among).checkpoint()
     return overlap_links(posted.select("id", "shingles", "single", F.explode("keys").alias("key")), docs, shared, words, percent)
 
 
@@ -321,7 +322,7 @@ def overlap_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     posted = posted_texts(docs, shared, frequent, words, percent).checkpoint()
     some = posted.where("shingles > 0 and id is not null")
     sets = some.groupBy("digest", "check").agg(F.min("id").alias("id")).checkpoint()
-    lists = some.join(sets, ["digest", "check", "id"], "left_semi").select("id", "shingles", "single", F.explode("keys").alias("key"))
+    lists = picked(some, sets).select("id", "shingles", "single", F.explode("keys").alias("key"))
     components = connected_components(overlap_links(lists, docs.where("id is not null"), shared, words, percent))
     classes = sets.join(components, "id", "left").select("digest", "check", F.coalesce("component", "id").alias("component"))
     rows = posted.join(classes, ["digest", "check"], "left")

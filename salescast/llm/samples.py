@@ -1,4 +1,4 @@
-"""Held-out splits and bounded training samples."""
+"""Held-out splits, bounded training samples and rows picked by key."""
 
 from __future__ import annotations
 
@@ -6,6 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+BROADCAST_KEYS = 1_000_000
+
+
+def picked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in ``keys``, by all columns of ``keys``.
+
+    Keys are counted first. Up to ``BROADCAST_KEYS`` are sent to the rows, so that only the
+    picked ones are ever shuffled; more are joined.
+    """
+    keys = keys.distinct().checkpoint()
+    few = keys.count() <= BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
+
+
 def remainder(key: Column, parts: int) -> Column:
     """``crc32`` of the key's text modulo ``parts``; NULL keys count as empty text."""
     return (F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts).cast("int")
