@@ -38,7 +38,7 @@ FREQUENT = (4, 50)
 #: Texts of fewer n-grams than two to this power post frequent n-grams alone.
 PAIRED_FROM = 5
 #: Texts of a list that are compared pair by pair; longer lists get a hub.
-SHORT = 8
+SHORT = 32
 #: Unlinked texts of a hub's list that are still compared with all others in it.
 FEW = 500
 
@@ -256,14 +256,17 @@ def overlap_links(lists: DataFrame, docs: DataFrame, ranks: Broadcast, words: in
     """Links ``(a, b)`` that connect all linked texts which share a key of
     ``lists (key, id, shingles, single)``."""
     lists = lists.repartition("key")
-    rows = lists.join(lists.groupBy("key").agg(F.count("*").alias("many")).where("many > 1"), "key").checkpoint()
-    crowded = rows.where(F.col("many") > SHORT)
-    near = _likely(rows.where(F.col("many") <= SHORT), crowded.groupBy("id").agg(F.count("*").alias("lists")), percent)
-    # Sizes of linked texts lie in one band or in neighbouring ones, so each text joins two.
-    # Bands are a little wider than a link allows, for rounding.
+    several = lambda rows: rows.join(rows.groupBy("key").agg(F.count("*").alias("many")).where("many > 1"), "key")
+    rows = several(lists).checkpoint()
+    # Sizes of linked texts lie in one band or in neighbouring ones, so in long lists each
+    # text joins two. Bands are a little wider than a link allows, for rounding.
     band = F.floor(F.log("shingles") / (-1.001 * math.log(percent / 100))) if percent < 100 else F.col("shingles")
-    rows = crowded.select("id", F.explode(F.array(band, band + 1)).alias("band"), "key").select("id", F.xxhash64("key", "band").alias("key")).distinct()
-    rows = rows.join(rows.groupBy("key").agg(F.count("*").alias("many")).where("many > 1"), "key").checkpoint()
+    banded = rows.where(F.col("many") > SHORT).withColumn("band", F.explode(F.array(band, band + 1)))
+    banded = several(banded.select(F.xxhash64("key", "band").alias("key"), "id", "shingles", "single")).checkpoint()
+    crowded = banded.where(F.col("many") > SHORT)
+    short = rows.unionByName(banded).where(F.col("many") <= SHORT)
+    near = _likely(short, crowded.groupBy("id").agg(F.count("*").alias("lists")), percent)
+    rows = crowded.select("key", "id", "many").distinct()
     company = rows.groupBy("id").agg((-F.sum("many")).alias("company"))
     hubs = rows.join(company, "id").groupBy("key").agg(F.min(F.struct("company", "id")).alias("hub"))
     pairs = rows.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub.id").alias("b")).where("a != b").distinct()
