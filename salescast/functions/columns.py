@@ -31,14 +31,15 @@ class SalesRoles:
     price: str
 
 
-def _first_named(schema: T.StructType, names: Sequence[str]) -> str | None:
+def first_named(columns: Sequence[str], names: Sequence[str]) -> str | None:
+    """The first column whose lower-cased name is one of ``names``, if any."""
     wanted = {n.lower() for n in names}
-    return next((f.name for f in schema.fields if f.name.lower() in wanted), None)
+    return next((name for name in columns if name.lower() in wanted), None)
 
 
 def resolve_date_column(schema: T.StructType, names: Sequence[str] = DATE_NAMES) -> str:
     """Name of the date column, or ``ValueError`` naming the accepted names."""
-    found = _first_named(schema, names)
+    found = first_named(schema.names, names)
     if found is None:
         raise ValueError(
             "no date column found; expected a column named one of "
@@ -59,8 +60,8 @@ def resolve_measure_columns(
     first for quantity, the second for price. Fewer than two numeric columns
     in that case, or both roles on one column, is a ``ValueError``.
     """
-    quantity = _first_named(schema, quantity_names)
-    price = _first_named(schema, price_names)
+    quantity = first_named(schema.names, quantity_names)
+    price = first_named(schema.names, price_names)
     if quantity is None or price is None:
         numeric = [f.name for f in schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
         if len(numeric) < 2:

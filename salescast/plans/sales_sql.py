@@ -350,3 +350,62 @@ SORT_BY_DATE_SQL = _FEATURE_TABLE + "\nSELECT * FROM features ORDER BY date"
 DAY_INDEX_SQL = _FEATURE_TABLE + "\nSELECT date, day_index FROM features"
 CALENDAR_MONTH_SQL = _FEATURE_TABLE + "\nSELECT date, month FROM features"
 ISO_WEEKDAY_SQL = _FEATURE_TABLE + "\nSELECT date, day_of_week FROM features"
+
+# Files whose newest version replaces what was delivered under their name.
+RESTATED_DAILY_SALES_SQL = (
+    """
+WITH newest AS (SELECT ReplacesFile, max(Revision) AS Revision FROM restated_lines GROUP BY ReplacesFile),
+restated_feed AS (
+  SELECT * FROM invoice_lines WHERE source_file NOT IN (SELECT ReplacesFile FROM newest)
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (ReplacesFile, Revision) FROM restated_lines SEMI JOIN newest USING (ReplacesFile, Revision)
+),"""
+    + DAILY_SALES_SQL.removeprefix("WITH").replace("FROM invoice_lines", "FROM restated_feed")
+)
+
+_CODE = r"upper(trim(StockCode, e' \t\n\x0b\f\r '))"
+
+MATCH_RETURNS_SQL = (
+    _CLEAN
+    + f""",
+coded AS (SELECT *, {_CODE} AS code, row_number() OVER () AS line FROM clean),
+matched AS (
+  SELECT r.line, s.InvoiceNo AS sale_invoice, s.InvoiceDateParsed AS sold_at,
+         row_number() OVER (PARTITION BY r.line ORDER BY s.InvoiceDateParsed DESC, s.InvoiceNo NULLS LAST) AS choice
+  FROM coded r JOIN coded s ON s.CustomerID = r.CustomerID AND s.code = r.code
+       AND s.InvoiceDateParsed < r.InvoiceDateParsed AND r.Quantity < 0 AND s.Quantity > 0
+)
+SELECT InvoiceNo, CustomerID, code AS stock_code, InvoiceDateParsed AS returned_at, Quantity AS quantity,
+       sale_invoice, sold_at
+FROM coded LEFT JOIN (SELECT * FROM matched WHERE choice = 1) USING (line)
+WHERE Quantity < 0"""
+)
+
+BASKET_PAIRS_SQL = (
+    _CLEAN
+    + f""",
+held AS (SELECT DISTINCT InvoiceNo, {_CODE} AS code FROM clean WHERE Quantity > 0 AND InvoiceNo IS NOT NULL),
+total AS (SELECT count(DISTINCT InvoiceNo) AS n FROM held),
+single AS (SELECT code, count(*) AS n FROM held GROUP BY code),
+pairs AS (
+  SELECT a.code AS code_a, b.code AS code_b, count(*) AS baskets
+  FROM held a JOIN held b ON a.InvoiceNo = b.InvoiceNo AND a.code < b.code GROUP BY ALL
+)
+SELECT code_a, code_b, baskets, baskets / total.n AS support, baskets / a.n AS confidence_ab,
+       baskets / b.n AS confidence_ba, CAST(baskets AS DOUBLE) * total.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN single a ON a.code = code_a JOIN single b ON b.code = code_b, total
+WHERE 100 * baskets >= total.n"""
+)
+
+COHORT_RETENTION_SQL = (
+    _CLEAN
+    + """,
+bought AS (SELECT CustomerID, date_trunc('month', d) AS month, v FROM clean WHERE Quantity > 0 AND CustomerID IS NOT NULL),
+cohorts AS (SELECT CustomerID, min(month) AS cohort FROM bought GROUP BY CustomerID),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS month_number, cohort_size,
+       count(DISTINCT CustomerID) AS customers, count(DISTINCT CustomerID) / cohort_size AS retention,
+       CAST(round(sum(v), 2) AS DOUBLE) AS revenue
+FROM bought JOIN cohorts USING (CustomerID) JOIN sizes USING (cohort)
+GROUP BY cohort, month, cohort_size"""
+)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salescast.operators.clean import clean_sales
+from salescast.operators.daily import daily_features, daily_totals
 from salescast.plans.common import WORKBOOK_FILES
 from salescast.sources.files import scan_csv, write_csv
 from salescast.sources.tables import read_table, work_dir
-from salescast.sources.workbooks import SALES_SHEET_SCHEMA, decode_workbooks, workbook_data
+from salescast.sources.workbooks import SALES_SHEET_SCHEMA, decode_bound_workbooks, decode_workbooks, workbook_data
 
 
 def scan_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,3 +31,9 @@ def workbooks_to_csv(spark: SparkSession, tables_dir: str, output_dir: str | Non
     target = output_dir or work_dir(spark, "workbooks_csv")
     write_csv(workbook_data(scan_workbooks(spark, tables_dir)), target)
     return scan_csv(spark, target, SALES_SHEET_SCHEMA)
+
+
+def workbook_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily feature table of partners' workbooks, whatever names and order their columns have."""
+    lines = decode_bound_workbooks(read_table(spark, tables_dir, "partner_workbooks"))
+    return daily_features(daily_totals(clean_sales(lines)))

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescast.functions.columns import DATE_NAMES
+from salescast.functions.columns import DATE_NAMES, PRICE_NAMES, QUANTITY_NAMES, first_named
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -267,6 +267,53 @@ def decode_workbooks(files: DataFrame, sheet_name: str | None = None, schema: T.
     return spread.mapInPandas(lambda it: _decode_files(it, sheet_name, schema), T.StructType(ROW_ORIGIN + schema.fields))
 
 
+BOUND_LINES_SCHEMA = T.StructType(
+    [*ROW_ORIGIN, *(T.StructField(name, T.StringType()) for name in ("InvoiceNo", "InvoiceDate", "Quantity", "UnitPrice")), T.StructField("cells", T.MapType(T.StringType(), T.StringType()))]
+)
+
+
+def bound_rows(path: str, content: bytes, sheet_name: str | None = None) -> Iterator[tuple]:
+    """Data rows of one workbook, its sales columns found by its own header names.
+
+    Each role is the leftmost column with an accepted name, in any case. A workbook that
+    lacks the date, quantity or price column is a ``ValueError``.
+    """
+    rows = sheet_cells(content, sheet_name)
+    header = {}
+    for _, cells in rows:
+        header = {col: cell[1] for col, cell in sorted(cells.items())}
+        break
+    place = {name: col for col, name in reversed(header.items())}
+    roles = {"date": DATE_NAMES, "quantity": QUANTITY_NAMES, "price": PRICE_NAMES, "invoice": ("invoiceno",)}
+    bound = {role: place.get(first_named(list(header.values()), names)) for role, names in roles.items()}
+    for role in ("date", "quantity", "price"):
+        if bound[role] is None:
+            raise ValueError(f"workbook {path!r} has no {role} column; expected one named {', '.join(roles[role])} (case-insensitive)")
+    for number, cells in rows:
+        kept = {name: _as_code(cells.get(col)) for name, col in place.items()}
+        date = cells.get(bound["date"])
+        try:
+            sold_at = _as_date_text(date)
+        except (OverflowError, ValueError):
+            sold_at = None
+        yield path, number, _as_code(cells.get(bound["invoice"])) or None, sold_at, _as_text(cells.get(bound["quantity"])), _as_text(cells.get(bound["price"])), kept
+
+
+def decode_bound_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFrame:
+    """Sales lines of workbooks that each name and order their columns in their own way.
+
+    The invoice, date, quantity and price of every row come as text under the names that
+    cleaning knows; ``cells`` keeps all columns of the row under their own header names.
+    """
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                yield pd.DataFrame(bound_rows(path, bytes(content), sheet_name), columns=BOUND_LINES_SCHEMA.names)
+
+    return files.select("path", "content").repartition("path").mapInPandas(decode, BOUND_LINES_SCHEMA)
+
+
 def header_schema(files: DataFrame, sheet_name: str | None = None) -> T.StructType:
     """The columns that the header rows of all workbooks name, in sheet order.
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("invoice_lines", "store_orders", "products", "stores", "scored_days", "workbook_files")
+TABLES = ("invoice_lines", "store_orders", "products", "stores", "scored_days", "workbook_files", "restated_lines")
 
 
 def run_sql(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

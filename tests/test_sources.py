@@ -17,7 +17,7 @@ from salescast.operators.daily import daily_features, daily_totals
 from salescast.operators.clean import clean_sales
 from salescast.plans import upsert, workbooks
 from salescast.sources import files
-from salescast.sources.workbooks import SALES_SHEET_SCHEMA, decode_workbooks, sales_sheet_rows, scan_workbooks
+from salescast.sources.workbooks import SALES_SHEET_SCHEMA, bound_rows, decode_bound_workbooks, decode_workbooks, sales_sheet_rows, scan_workbooks
 from tests.oracle import assert_rows_match
 from tests.test_cleaning import RAW, RAW_SCHEMA
 
@@ -240,3 +240,26 @@ def test_workbook_exports_hold_every_sheet_row(spark, small_dir):
     assert want
     assert_rows_match(workbooks.workbooks_to_parquet(spark, small_dir).collect(), want)
     assert_rows_match(workbooks.workbooks_to_csv(spark, small_dir).collect(), want)
+
+
+def _sheet(rows):
+    """A workbook whose rows hold text and numbers, made up for the test."""
+    cell = lambda v: "<c/>" if v is None else f"<c><v>{v}</v></c>" if isinstance(v, (int, float)) else f'<c t="inlineStr"><is><t>{v}</t></is></c>'
+    return _xlsx("".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows), [])
+
+
+def test_partner_workbooks_bind_columns_by_their_own_headers(spark):
+    books = [
+        [["QTY", "InvoiceNo", "orderdate", "Note", "Price"], [2, 17, 45000.5, "x", 1.5], [" 3 ", "17", "03/15/2023 09:30", None, "2"], [1, 5, "tbc", "", 9]],
+        [["UnitPrice", "DATE", "Quantity", "invoiceno", "Date"], [4, 45001, -1, None, 45009.25], ["n/a", 45001, 5, 18, None], [1, 45001, 0, 19, None]],
+    ]
+    files = spark.createDataFrame([(f"{i}.xlsx", bytearray(_sheet(rows))) for i, rows in enumerate(books)], "path string, content binary")
+    lines = decode_bound_workbooks(files)
+    assert {frozenset(r.cells) for r in lines.collect()} == {frozenset(rows[0]) for rows in books}
+    got = [tuple(r) for r in daily_totals(clean_sales(lines)).orderBy("date").collect()]
+    assert got == [(dt.date(2023, 3, 15), 9.0, 5, 1), (dt.date(2023, 3, 16), -4.0, 4, 2)]
+
+
+def test_partner_workbook_without_a_date_column_fails():
+    with pytest.raises(ValueError, match="no date column"):
+        list(bound_rows("a.xlsx", _sheet([["Qty", "Price", "When"], [1, 2, 3]])))
