@@ -77,7 +77,7 @@ def ordered(found: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 def _classes(level: int, percent: int) -> int:
     """Number of classes of frequent n-grams for texts of ``2 ** level`` n-grams and more."""
-    return max(1, (percent << level) // 200)
+    return max(1, 3 * (percent << level) // 400)
 
 
 def prefix_keys(found: np.ndarray, frequent: int, percent: int) -> np.ndarray:
