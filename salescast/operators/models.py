@@ -109,6 +109,9 @@ def regression_metrics(
     )
 
 
+SCORE_RANGES = 100
+
+
 def classification_metrics(
     scored: DataFrame,
     label: str = "growth",
@@ -123,6 +126,10 @@ def classification_metrics(
     correctly, with ties counting one half. The predicted class is a function
     of the score, so accuracy comes from the same groups. AUC is NULL when
     only one class is present.
+
+    Scores are cut into ``SCORE_RANGES`` ranges of about equal size. Pairs are
+    counted within each range on its own, and those between ranges from their
+    totals, so no task sorts all scores.
     """
     is_pos = (F.col(label) == 1.0).cast("bigint")
     is_neg = (F.col(label) != 1.0).cast("bigint")
@@ -133,11 +140,22 @@ def classification_metrics(
         F.sum(hit).alias("__hit"),
         F.count(F.lit(1)).alias("__rows"),
     )
-    below = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = groups.withColumn("__neg_below", F.coalesce(F.sum("__neg").over(below), F.lit(0)))
-    pairs = F.sum(F.col("__pos") * (F.col("__neg_below") + F.col("__neg") * 0.5))
-    total = F.sum("__pos") * F.sum("__neg")
-    return ranked.groupBy(*keys).agg(
+    shares = [i / SCORE_RANGES for i in range(1, SCORE_RANGES)]
+    cuts = F.array(*map(F.lit, sorted(set(scored.agg(F.percentile_approx(score, shares)).first()[0] or []))))
+    groups = groups.withColumn("__range", F.size(F.filter(cuts, lambda cut: cut < F.col(score))))
+
+    def negatives_below(keys: Sequence[str], order: str) -> Column:
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("__neg").over(before), F.lit(0))
+
+    within = groups.withColumn("__below", negatives_below([*keys, "__range"], score)).groupBy(*keys, "__range").agg(
+        F.sum(F.col("__pos") * (F.col("__below") + F.col("__neg") * 0.5)).alias("__pairs"),
+        *[F.sum(c).alias(c) for c in ("__pos", "__neg", "__hit", "__rows")],
+    )
+    ranges = within.withColumn("__below", negatives_below(keys, "__range"))
+    pairs = F.sum(F.col("__pairs") + F.col("__pos") * F.col("__below"))
+    total = F.sum("__pos").cast("double") * F.sum("__neg")
+    return ranges.groupBy(*keys).agg(
         F.when(total > 0, pairs / total).alias("auc"),
         (F.sum("__hit") / F.sum("__rows")).cast("double").alias("accuracy"),
     )

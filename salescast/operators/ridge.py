@@ -130,9 +130,17 @@ def fit_ridge(
     feature; the intercept row holds the label mean). A feature that is
     constant over a key's training rows gets coefficient 0.
     """
+    return solve_ridge(ridge_statistics(train, features, label, keys), features, keys, reg_param)
+
+
+def solve_ridge(stats: DataFrame, features: Sequence[str], keys: Sequence[str], reg_param: float | str) -> DataFrame:
+    """Parameters as in ``fit_ridge`` for every row of ``ridge_statistics``.
+
+    ``reg_param`` may name a column with the penalty of each row, so one set of
+    statistics serves any number of penalties.
+    """
     features = list(features)
     k = len(features)
-    stats = ridge_statistics(train, features, label, keys)
     key_fields = [stats.schema[c] for c in keys]
     out_schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields] + PARAMETER_FIELDS)
 
@@ -141,7 +149,8 @@ def fit_ridge(
             rows = []
             for _, row in pdf.iterrows():
                 row = row.astype(object).where(pd.notna(row), None)
-                intercept, means, sds, coef = _solve_row(row, k, reg_param)
+                penalty = row[reg_param] if isinstance(reg_param, str) else reg_param
+                intercept, means, sds, coef = _solve_row(row, k, penalty)
                 key_vals = [row[c] for c in keys]
                 rows.append([*key_vals, "intercept", 0, None, None, intercept])
                 for i, f in enumerate(features):

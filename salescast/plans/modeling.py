@@ -14,18 +14,19 @@ raw lines.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.operators import daily as daily_ops
 from salescast.operators import forecast as forecast_ops
 from salescast.operators import models
 from salescast.operators.daily import train_size
-from salescast.operators.ridge import REVENUE_FEATURES, fit_ridge, predict_ridge
+from salescast.operators.ridge import REVENUE_FEATURES, fit_ridge, predict_ridge, ridge_statistics, solve_ridge
 from salescast.plans.common import daily_table, materialize
 from salescast.plans.series import store_daily
 
 HORIZON = 30
+PENALTIES = (0.01, 1.0, 100.0, 10_000.0, 1_000_000.0)
 
 
 def split_days(spark: SparkSession, tables_dir: str, include_current: bool = True) -> DataFrame:
@@ -176,6 +177,37 @@ def rolling_backtest(
     )
 
 
+def tune_revenue_model(
+    spark: SparkSession, tables_dir: str, penalties: tuple[float, ...] = PENALTIES, horizon: int = HORIZON
+) -> DataFrame:
+    """Walk-forward error of the revenue model under each penalty, and the one to use.
+
+    Of the m training days, fold k (1 to 5) trains on days 1..floor(m (4 + k) / 10)
+    and is measured on the next ``horizon`` of them. The penalty with the smallest
+    mean error is chosen. Fold 0 trains on all m days and is measured on the days
+    after them, which have no part in the choice. Rolling means end the day before.
+
+    The statistics of a fold are summed once and solved for every penalty.
+    """
+    numbered = materialize(daily_ops.time_split(daily_table(spark, tables_dir, include_current=False)))
+    fold, day, size = F.col("fold"), F.col("row_number"), train_size(F.col("n_days"))
+    origin = F.when(fold == 0, size).otherwise(F.floor(size * (fold + 4) / 10))
+    end = F.when(fold == 0, F.col("n_days")).otherwise(F.least(size, origin + horizon))
+    tagged = numbered.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(5))))
+    penalty = F.explode(F.array(*map(F.lit, penalties)))
+    keys = ("fold", "penalty")
+
+    statistics = ridge_statistics(tagged.where(day <= origin), REVENUE_FEATURES, "daily_revenue", ("fold",))
+    params = solve_ridge(statistics.withColumn("penalty", penalty), REVENUE_FEATURES, keys, "penalty")
+    measured = tagged.where((day > origin) & (day <= end)).withColumn("penalty", penalty)
+    errors = models.regression_metrics(predict_ridge(measured, params, REVENUE_FEATURES, keys), keys=keys)
+    table = errors.groupBy("penalty").agg(
+        F.avg(F.when(fold > 0, F.col("rmse"))).alias("validation_rmse"), F.max(F.when(fold == 0, F.col("rmse"))).alias("test_rmse")
+    )
+    best = Window.orderBy(F.col("validation_rmse").asc_nulls_last(), "penalty")
+    return table.withColumn("chosen", F.row_number().over(best) == 1)
+
+
 STORE_KEY = ("StoreId",)
 
 

@@ -12,21 +12,28 @@ and units of its lines, partitioned by sale date and batch.
   and written over their partitions of a day-totals table.
 * The daily feature table is rebuilt from the day totals, a few thousand rows
   however large the feed grows.
+* Compaction copies all partials into few large files and lists the copy when it is
+  complete; from then on batches are added beside it. A batch that is merged again
+  takes the place of its rows in the copy. Earlier files are no longer read, but
+  left for the store's owner to remove. One writer at a time may change a store.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.parsing import line_value, money
 from salescast.operators.clean import clean_sales
 from salescast.operators.daily import daily_features, distinct_with_null
 from salescast.plans.common import materialize
+from salescast.sources.tables import path_exists
 
 PARTIALS_SCHEMA = "invoice string, value decimal(38,4), quantity bigint, date date, batch string"
+COMPACTIONS_SCHEMA = "number int, folder string"
 
 
 def partials_path(store_dir: str) -> str:
@@ -57,16 +64,57 @@ def line_partials(raw_lines: DataFrame) -> DataFrame:
     )
 
 
+def compactions_path(store_dir: str) -> str:
+    return f"{store_dir.rstrip('/')}/compactions"
+
+
+def newest_compaction(spark: SparkSession, store_dir: str) -> tuple[int, str | None]:
+    """Number and folder of the last finished compaction, or 0 and None."""
+    if not path_exists(spark, compactions_path(store_dir)):
+        return 0, None
+    newest = spark.read.schema(COMPACTIONS_SCHEMA).parquet(compactions_path(store_dir)).agg(F.max(F.struct("number", "folder"))).first()[0]
+    return (newest["number"], f"{store_dir.rstrip('/')}/{newest['folder']}") if newest else (0, None)
+
+
 def read_partials(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path(store_dir))
+    """The partials that count: those of the last compaction and of batches merged since."""
+    read = spark.read.schema(PARTIALS_SCHEMA)
+    _, compacted = newest_compaction(spark, store_dir)
+    if compacted is None:
+        return read.parquet(partials_path(store_dir))
+    merged = read.parquet(f"{compacted}/merged")
+    if not path_exists(spark, partials_path(compacted)):
+        return merged
+    added = read.parquet(partials_path(compacted))
+    return merged.join(added.select("date", "batch").distinct(), ["date", "batch"], "left_anti").unionByName(added)
+
+
+def compact_partials(spark: SparkSession, store_dir: str) -> None:
+    """Merge the store's many small files of partials into few, ordered by date.
+
+    Every row keeps its batch. Until the copy is complete and listed, the store is read
+    as before, so a compaction that stops half-way changes nothing.
+    """
+    number, _ = newest_compaction(spark, store_dir)
+    folder = f"compacted-{uuid.uuid4().hex}"
+    rows = read_partials(spark, store_dir).repartitionByRange("date", "invoice").sortWithinPartitions("date")
+    rows.write.parquet(f"{store_dir.rstrip('/')}/{folder}/merged")
+    listed = spark.createDataFrame([(number + 1, folder)], COMPACTIONS_SCHEMA)
+    listed.coalesce(1).write.mode("append").parquet(compactions_path(store_dir))
+
+
+def stored_days(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Totals of every stored day and the number of batches that brought lines for it."""
+    return daily_from_partials(read_partials(spark, store_dir), F.count_distinct("batch").cast("int").alias("batches"))
 
 
-def daily_from_partials(partials: DataFrame) -> DataFrame:
+def daily_from_partials(partials: DataFrame, *more: Column) -> DataFrame:
     """Day totals (revenue rounded once, exact distinct invoices) from partials."""
     return partials.groupBy("date").agg(
         money(F.sum("value")).alias("daily_revenue"),
         F.sum("quantity").cast("bigint").alias("daily_quantity"),
         distinct_with_null(F.col("invoice")).alias("num_transactions"),
+        *more,
     )
 
 
@@ -114,13 +162,14 @@ def merge_partials(spark: SparkSession, store_dir: str, partials: DataFrame, bat
         rows, total = partials.agg(F.count("*"), F.sum(F.xxhash64(*partials.columns).cast("decimal(38,0)"))).first()
         batch_id = f"{rows}-{total}"
     days = [row[0] for row in partials.select("date").distinct().collect()]
+    _, compacted = newest_compaction(spark, store_dir)
     (
         partials.withColumn("batch", F.lit(batch_id))
         .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", "batch")
-        .parquet(partials_path(store_dir))
+        .parquet(partials_path(compacted or store_dir))
     )
     return days
 

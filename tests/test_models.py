@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salescast.functions.parsing import parse_sale_time
 from salescast.operators import forecast as forecast_ops
 from salescast.operators import models
 from salescast.operators.ridge import REVENUE_FEATURES, fit_ridge, predict_ridge
 from salescast.plans import modeling
+from salescast.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -128,6 +130,15 @@ def test_auc_ties_and_single_class(spark):
     assert models.classification_metrics(one).first()["auc"] is None
 
 
+def test_auc_counts_pairs_across_score_ranges(spark):
+    rows = [(i % 3, (i * 7919 % 1000) // 3 / 333.0, float(i * 31 % 7 < 1 + i * 7919 % 1000 // 200)) for i in range(3000)]
+    scored = spark.createDataFrame(rows, "shop int, prob_growth double, growth double").withColumn("prediction", (F.col("prob_growth") > 0.5).cast("double"))
+    assert models.classification_metrics(scored).first()["auc"] == pytest.approx(_auc_pairs(scored.collect()), rel=1e-12)
+    for row in models.classification_metrics(scored, keys=("shop",)).collect():
+        assert row["auc"] == pytest.approx(_auc_pairs(scored.where(F.col("shop") == row["shop"]).collect()), rel=1e-12)
+    assert models.classification_metrics(scored.limit(0)).first()["auc"] is None
+
+
 def test_logistic_solution_is_stationary(spark, split):
     train = modeling.train_days(split).collect()
     params = {r["feature"]: r for r in models.pipeline_parameters(spark, modeling.fit_growth(split), models.GROWTH_FEATURES).collect()}
@@ -253,3 +264,45 @@ def test_keyed_recursive_forecast_equals_separate_runs(spark, split):
         want = sorted((r["date"], r["prediction"]) for r in alone.collect())
         assert [d for d, _ in got] == [d for d, _ in want]
         assert [p for _, p in got] == pytest.approx([p for _, p in want], rel=1e-9)
+
+
+def _walk_forward(rows):
+    """Validation and test error per penalty, fitted fold by fold with NumPy."""
+    m = len(rows) * 8 // 10
+    folds = [(m * (4 + k) // 10, min(m, m * (4 + k) // 10 + 30)) for k in range(1, 6)]
+    errors = {}
+    for penalty in modeling.PENALTIES:
+        found = []
+        for origin, end in [*folds, (m, len(rows))]:
+            intercept, mean, std, coef = _ridge_numpy(rows[:origin], REVENUE_FEATURES, "daily_revenue", penalty)
+            x = np.array([[r[f] for f in REVENUE_FEATURES] for r in rows[origin:end]], dtype=float)
+            y = np.array([r["daily_revenue"] for r in rows[origin:end]])
+            found.append(np.sqrt(np.mean((intercept + (x - mean) / np.where(std > 0, std, 1) @ coef - y) ** 2)))
+        errors[penalty] = (np.mean(found[:5]), found[5])
+    return errors
+
+
+def test_penalty_choice_matches_fits_fold_by_fold(spark, small_dir):
+    rows = modeling.split_days(spark, small_dir, include_current=False).orderBy("date").collect()
+    expected = _walk_forward(rows)
+    got = {r["penalty"]: r for r in modeling.tune_revenue_model(spark, small_dir).collect()}
+    assert got.keys() == expected.keys()
+    for penalty, (validation, test) in expected.items():
+        assert got[penalty]["validation_rmse"] == pytest.approx(validation, rel=1e-6)
+        assert got[penalty]["test_rmse"] == pytest.approx(test, rel=1e-6)
+    assert [p for p, r in got.items() if r["chosen"]] == [min(expected, key=expected.get)]
+
+
+def test_penalty_choice_ignores_days_after_the_training_days(spark, small_dir, scratch_dir):
+    lines = read_table(spark, small_dir, "invoice_lines")
+    split = modeling.split_days(spark, small_dir)
+    last = modeling.train_days(split).agg(F.max("date")).first()[0]
+    later = F.to_date(parse_sale_time("InvoiceDate")) > F.lit(last)
+    changed = lines.withColumn("UnitPrice", F.when(later, F.lit("77.5")).otherwise(F.col("UnitPrice")))
+    changed.write.parquet(f"{scratch_dir}/invoice_lines.parquet")
+    before = {r["penalty"]: r for r in modeling.tune_revenue_model(spark, small_dir).collect()}
+    after = {r["penalty"]: r for r in modeling.tune_revenue_model(spark, scratch_dir).collect()}
+    for penalty, row in before.items():
+        assert after[penalty]["validation_rmse"] == pytest.approx(row["validation_rmse"], rel=1e-9)
+        assert after[penalty]["chosen"] == row["chosen"]
+        assert after[penalty]["test_rmse"] != pytest.approx(row["test_rmse"], rel=1e-3)

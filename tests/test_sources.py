@@ -180,6 +180,35 @@ def test_daily_store_upsert_is_idempotent(spark, scratch_dir):
     assert once == twice == direct
 
 
+def test_compaction_keeps_totals_and_batches(spark, scratch_dir, monkeypatch):
+    raw = spark.createDataFrame(RAW, RAW_SCHEMA)
+    store, rows = os.path.join(scratch_dir, "store"), lambda: sorted(map(tuple, upsert.stored_days(spark, store).collect()))
+    batches = {"even": raw.where("crc32(InvoiceDate) % 2 = 0"), "odd": raw.where("crc32(InvoiceDate) % 2 = 1"), "again": raw}
+    merge = lambda name: upsert.merge_into_daily_store(spark, store, batches[name], name)
+    merge("even")
+    merge("odd")
+    before = rows()
+    assert [r[:4] for r in before] == sorted(map(tuple, daily_totals(clean_sales(raw)).collect()))
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(upsert, "compactions_path", lambda _: "nowhere://")
+        with pytest.raises(Exception):
+            upsert.compact_partials(spark, store)
+    assert rows() == before
+    for _ in range(2):
+        upsert.compact_partials(spark, store)
+        assert rows() == before
+        assert len(upsert.read_partials(spark, store).inputFiles()) == 1
+        merge("even")
+        assert rows() == before
+    merge("again")
+    doubled = rows()
+    assert [(r[0], r[2], r[3]) for r in doubled] == [(r[0], 2 * r[2], r[3]) for r in before]
+    assert [r[4] for r in doubled] == [r[4] + 1 for r in before]
+    upsert.compact_partials(spark, store)
+    assert rows() == doubled
+
+
 def test_every_source_format_gives_the_same_daily_table(spark, scratch_dir):
     lines = spark.createDataFrame(RAW, RAW_SCHEMA)
     files.write_csv(lines, os.path.join(scratch_dir, "sales.csv"))
