@@ -4,12 +4,19 @@ Every record is a gzip member of its own. Its gzip header carries the member's
 compressed length, so a reader that doesn't want a record goes on to the next one
 without inflating it. The WARC headers are flushed before the payload and parsed
 first; payloads are inflated only for records that pass the pushed predicates.
+
+Archives of other tools lack that length. They are inflated from start to end, and
+the content of unwanted records is passed over. The payload is a record's whole content
+block, which for a stored HTTP response begins with the HTTP headers.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
+import re
 import struct
+import time
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,14 +39,18 @@ HEADERS = {
     "payload_digest": "WARC-Payload-Digest",
     "payload_bytes": "X-Payload-Length",
 }
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SUFFIX = ".warc.gz"
 PARTITION_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
 
 
 def encode_record(fields: dict, payload: bytes, level: int = 1) -> bytes:
-    """One record as a gzip member. A header value can't hold a line break; any becomes a blank."""
-    lines = ["WARC/1.1", *(f"{HEADERS[k]}: {' '.join(str(v).splitlines())}" for k, v in fields.items() if v is not None)]
+    """One record as a gzip member, dated now. A header value can't hold a line break; any becomes a blank."""
+    lines = ["WARC/1.1", time.strftime("WARC-Date: %Y-%m-%dT%H:%M:%SZ", time.gmtime())]
+    lines += [f"{HEADERS[k]}: {' '.join(str(v).splitlines())}" for k, v in fields.items() if v is not None]
+    if fields.get("record_type") == "revisit":
+        lines.append(f"WARC-Profile: {REVISIT_PROFILE}")
     head = ("\r\n".join([*lines, f"Content-Length: {len(payload)}"]) + "\r\n\r\n").encode()
     tail = b"\r\n\r\n"
     packer = zlib.compressobj(level, zlib.DEFLATED, -15)
@@ -50,10 +61,57 @@ def encode_record(fields: dict, payload: bytes, level: int = 1) -> bytes:
     return b"\x1f\x8b\x08\x04\0\0\0\0\0\xff" + struct.pack("<H", len(extra)) + extra + body + struct.pack("<II", crc, (len(head) + len(payload) + 4) & 0xFFFFFFFF)
 
 
+def _parse_head(head: bytes) -> tuple[dict, int]:
+    """Known header fields of a record and the length of its content."""
+    lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).splitlines()[1:]
+    found = {name.strip().lower(): value.removeprefix(" ") for name, _, value in (line.partition(":") for line in lines)}
+    fields = {k: found[v.lower()] for k, v in HEADERS.items() if v.lower() in found}
+    return {"payload_bytes": found["content-length"], **fields}, int(found["content-length"])
+
+
+class _PutBack(io.RawIOBase):
+    """A stream with bytes that were read from it put back in front."""
+
+    def __init__(self, start: bytes, file) -> None:
+        self.start, self.file = start, file
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, space) -> int:
+        part = self.start[: len(space)] or self.file.read(len(space))
+        self.start = self.start[len(space) :]
+        space[: len(part)] = part
+        return len(part)
+
+
+def _ordinary_records(stream, wanted, payloads: bool) -> Iterator[tuple[dict, bytes | None]]:
+    """The same as ``read_records`` for an inflated archive."""
+    while line := stream.readline():
+        if not line.strip():
+            continue
+        head = [line]
+        while (line := stream.readline()).strip():
+            head.append(line)
+        fields, left = _parse_head(b"".join(head))
+        chosen, parts = wanted(fields), []
+        while left:
+            part = stream.read(min(left, 1 << 20))
+            if not part:
+                raise ValueError("a WARC record ends within its content")
+            left -= len(part)
+            if chosen and payloads:
+                parts.append(part)
+        if chosen:
+            yield fields, b"".join(parts) if payloads else None
+
+
 def read_records(file, wanted=lambda fields: True, payloads: bool = True) -> Iterator[tuple[dict, bytes | None]]:
-    """Headers and payload of the wanted records of an archive written by ``encode_record``."""
-    names = {v.lower(): k for k, v in HEADERS.items()}
+    """Headers and payload of the wanted records of a compressed archive."""
     while start := file.read(24):
+        if start[3:4] != b"\x04" or start[12:16] != b"sl\x08\0":
+            yield from _ordinary_records(gzip.open(io.BufferedReader(_PutBack(start, file), 1 << 20)), wanted, payloads)
+            return
         size = struct.unpack("<Q", start[16:24])[0]
         body, unpacker, text = io.BytesIO(file.read(size - 24)), zlib.decompressobj(-15), b""
         while b"\r\n\r\n" not in text:
@@ -62,14 +120,12 @@ def read_records(file, wanted=lambda fields: True, payloads: bool = True) -> Ite
                 raise ValueError("a WARC record ends within its headers")
             text += unpacker.decompress(part, 4096)
         head, _, begun = text.partition(b"\r\n\r\n")
-        pairs = (line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        found = {k.lower(): v for k, v in pairs}
-        fields = {names[k]: v for k, v in found.items() if k in names}
+        fields, length = _parse_head(head)
         if not wanted(fields):
             continue
         payload = None
         if payloads:
-            payload = (begun + unpacker.decompress(unpacker.unconsumed_tail + body.read()))[: int(found["content-length"])]
+            payload = (begun + unpacker.decompress(unpacker.unconsumed_tail + body.read()))[:length]
         yield fields, payload
 
 
@@ -122,7 +178,7 @@ class _Reader(DataSourceReader):
         for path in partition.paths:
             with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as file:
                 for fields, payload in read_records(file, wanted, self.payloads):
-                    fields["payload_bytes"] = int(fields.get("payload_bytes", 0))
+                    fields["payload_bytes"] = int(fields["payload_bytes"])
                     rows.append((*(fields.get(n) for n in names[:-1]), payload))
                     held += len(payload or b"") + 200
                     if held > BATCH_BYTES:
@@ -172,7 +228,11 @@ class _Writer(DataSourceArrowWriter):
 
 
 class WarcDataSource(DataSource):
-    """``format("warc")`` with the folder as path; option ``payloads`` ("false" reads headers only)."""
+    """``format("warc")`` with the folder as path; option ``payloads`` ("false" reads headers only).
+
+    Load the folder anew for every query: Spark keeps the predicates that one query
+    pushed down and applies them to later unfiltered reads of the same DataFrame.
+    """
 
     @classmethod
     def name(cls):
