@@ -8,9 +8,11 @@ ones fall into small classes by hash and are posted in pairs of one class. A cla
 n-grams and classes guard against all that a link allows. Which n-grams are frequent is
 read from counts of hash values over all texts. A wrong guess costs time, never a link.
 
-**Verification.** In short lists, pairs that share enough keys are compared. In others, all
-texts of similar size are compared with a hub, the text that meets most others. A text linked to its hub needs no further links, except to texts that aren't. To
-find those, every text is described by its difference from the hub. Differences of linked
+**Verification.** In short lists, texts that share enough keys with the first of the list
+are compared with it. Of the other pairs, only those that no links connect yet are looked at,
+so that pairs don't grow with the square of a group. In long lists, all texts of similar size
+are compared with a hub, the text that meets most others. A text linked to its hub needs no
+further links, except to texts that aren't. To find those, every text is described by its difference from the hub. Differences of linked
 texts overlap, unless both texts are linked to the hub, so they are posted in turn. Their
 lists hold a small part of a group. Those with few unlinked texts are compared pair by
 pair, on the differences alone; others get a hub of their own.
@@ -32,12 +34,13 @@ from salescast.llm.components import connected_components
 from salescast.llm.samples import picked
 from salescast.llm.texts import WordHasher, mixed, shingle_sets
 
-COUNTERS = 1 << 16
+#: Counters of n-grams, a power of two. With more of them, rare n-grams are told from frequent ones in larger corpora.
+COUNTERS = 1 << 20
 #: An n-gram is frequent if its counter is this many times the mean, and this much more.
 FREQUENT = (4, 50)
 #: Texts of fewer n-grams than two to this power post frequent n-grams alone.
 PAIRED_FROM = 5
-#: Texts of a list that are compared pair by pair; longer lists get a hub.
+#: Texts of a list whose unconnected pairs are all looked at; longer lists get a hub.
 SHORT = 32
 #: Unlinked texts of a hub's list that are still compared with all others in it.
 FEW = 500
@@ -50,29 +53,41 @@ def count_ngrams(docs: DataFrame, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, counts = WordHasher(), np.zeros(COUNTERS, np.int64)
+        held: list[np.ndarray] = []
+        many = 0
         for batch in batches:
             for found in shingle_sets(batch.column(0), words, hasher):
-                counts += np.bincount((found >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
+                held.append(_counter(found))
+                many += len(found)
+                if many > COUNTERS:
+                    counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
+                    held, many = [], 0
+        if held:
+            counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
         some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["value", "times"])
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[some])], names=["value", "times"])
 
     total = np.zeros(COUNTERS, np.int64)
-    for value, times in docs.select("body").mapInArrow(count, "value long, times long").groupBy("value").agg(F.sum("times")).collect():
-        total[value] = times
+    found = docs.select("body").mapInArrow(count, "value int, times long").groupBy("value").agg(F.sum("times").alias("times")).toArrow()
+    total[found["value"].to_numpy()] = found["times"].to_numpy()
     return total
 
 
+def _counter(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(65 - COUNTERS.bit_length())).astype(np.int64)
+
+
 def ngram_ranks(counts: np.ndarray) -> tuple[np.ndarray, int]:
     """Rank by frequency of each hash value, from 0 to 127, and the first frequent rank."""
     mean = max(counts.mean(), 1.0)
-    rank = lambda count: np.clip(16 * np.log2(np.maximum(count, 1) / mean) + 32, 0, 127).astype(np.int64)
+    rank = lambda count: np.clip(16 * np.log2(np.maximum(count, 1) / mean) + 32, 0, 127).astype(np.uint8)
     times, more = FREQUENT
-    return rank(counts).astype(np.uint64) << np.uint64(56), int(rank(times * counts.mean() + more)) + 1
+    return rank(counts), int(rank(times * counts.mean() + more)) + 1
 
 
 def ordered(found: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """N-grams as numbers that sort by frequency; the top bit stays free."""
-    return np.sort(found & _HASH | ranks[(found >> np.uint64(48)).astype(np.int64)])
+    return np.sort(found & _HASH | ranks[_counter(found)].astype(np.uint64) << np.uint64(56))
 
 
 def _classes(level: int, percent: int) -> int:
@@ -236,20 +251,47 @@ def _pairwise(lists: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return linked.groupBy("family", "a", F.when(~F.col("b_side.joined"), F.col("b")).alias("other")).agg(F.min("b").alias("b")).select("a", "b")
 
 
-def _likely(short: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
-    """Pairs of short lists that share enough keys.
+def _distinct_lists(short: DataFrame) -> DataFrame:
+    """``short`` with one of all lists that hold the same texts, and their number as ``weight``.
+
+    Every n-gram of a shared passage makes such a list.
+    """
+    sums = [F.sum(F.shiftright(F.xxhash64("id", F.lit(turn)), 16)).alias(f"sum_{turn}") for turn in (1, 2)]
+    lists = short.groupBy("key").agg(F.count("*").alias("texts"), *sums)
+    lists = lists.groupBy("texts", "sum_1", "sum_2").agg(F.min("key").alias("key"), F.count("*").alias("weight"))
+    return short.join(lists.select("key", "weight"), "key")
+
+
+def _close(left: str, right: str, percent: int) -> str:
+    return f"100 * least({left}.shingles, {right}.shingles) >= {percent} * greatest({left}.shingles, {right}.shingles)"
+
+
+def _likely(met: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``met (l, r)``, with the number of lists they share as ``l.weight``, that share enough keys.
 
     All n-grams that two texts share are in both prefixes or beyond one of them. So if the
     prefixes share too few, counting those in ``crowded`` lists as shared, there is no link.
     """
-    met = f"l.key = r.key and l.id < r.id and 100 * least(l.shingles, r.shingles) >= {percent} * greatest(l.shingles, r.shingles)"
-    pairs = short.alias("l").join(short.alias("r"), F.expr(met)).groupBy(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-    pairs = pairs.agg(F.count("*").alias("shared"), F.first(F.struct(F.expr("l.single and r.single").alias("single"), "l.shingles", F.col("r.shingles").alias("others"))).alias("of"))
+    pairs = met.groupBy(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+    pairs = pairs.agg(F.sum("l.weight").alias("shared"), F.first(F.struct(F.expr("l.single and r.single").alias("single"), "l.shingles", F.col("r.shingles").alias("others"))).alias("of"))
     for side in ("a", "b"):
         pairs = pairs.join(crowded.select(F.col("id").alias(side), F.col("lists").alias(f"{side}_lists")), side, "left")
     beyond = f"greatest({percent} * of.shingles + 99, {percent} * of.others + 99) div 100 - 1"
     shared = "shared + least(coalesce(a_lists, 0), coalesce(b_lists, 0))"
-    return pairs.where(f"not of.single or {100 + percent} * ({shared} + {beyond}) >= {percent} * (of.shingles + of.others)").select("a", "b")
+    pairs = pairs.where(f"not of.single or {100 + percent} * ({shared} + {beyond}) >= {percent} * (of.shingles + of.others)")
+    return pairs.select("a", "b", F.lit(0).cast("long").alias("family"), F.lit(True).alias("alone"))
+
+
+def _first_pairs(short: DataFrame, percent: int) -> DataFrame:
+    """Every text of a short list beside the smallest id of that list."""
+    first = short.groupBy("key").agg(F.min(F.struct("id", "shingles", "single")).alias("r"))
+    return short.join(first, "key").select(F.struct("id", "shingles", "single", "weight").alias("l"), "r").where(f"l.id != r.id and {_close('l', 'r', percent)}")
+
+
+def _open_pairs(short: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """All pairs of short lists but those that the components ``known`` already connect."""
+    short = short.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return short.alias("l").join(short.alias("r"), F.expr(f"l.key = r.key and l.id < r.id and l.component != r.component and {_close('l', 'r', percent)}"))
 
 
 def overlap_links(lists: DataFrame, docs: DataFrame, ranks: Broadcast, words: int, percent: int) -> DataFrame:
@@ -264,17 +306,19 @@ def overlap_links(lists: DataFrame, docs: DataFrame, ranks: Broadcast, words: in
     banded = rows.where(F.col("many") > SHORT).withColumn("band", F.explode(F.array(band, band + 1)))
     banded = several(banded.select(F.xxhash64("key", "band").alias("key"), "id", "shingles", "single")).checkpoint()
     crowded = banded.where(F.col("many") > SHORT)
-    short = rows.unionByName(banded).where(F.col("many") <= SHORT)
-    near = _likely(short, crowded.groupBy("id").agg(F.count("*").alias("lists")), percent)
+    short = _distinct_lists(rows.unionByName(banded).where(F.col("many") <= SHORT)).checkpoint()
+    held = crowded.groupBy("id").agg(F.count("*").alias("lists"))
     rows = crowded.select("key", "id", "many").distinct()
     company = rows.groupBy("id").agg((-F.sum("many")).alias("company"))
     hubs = rows.join(company, "id").groupBy("key").agg(F.min(F.struct("company", "id")).alias("hub"))
     pairs = rows.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub.id").alias("b")).where("a != b").distinct()
     families = pairs.groupBy("b").agg((F.count("*") == 1).alias("alone"))
     pairs = pairs.join(families, "b").select("a", "b", F.xxhash64("b").alias("family"), "alone")
-    pairs = pairs.unionByName(near.select("a", "b", F.lit(0).cast("long").alias("family"), F.lit(True).alias("alone"))).checkpoint()
+    pairs = pairs.unionByName(_likely(_first_pairs(short, percent), held, percent)).checkpoint()
     members = _compare_texts(pairs, docs, ranks, words, percent).checkpoint()
-    found = []
+    known = connected_components(members.where("linked").select("a", "b"))
+    rest = _likely(_open_pairs(short, known, percent), held, percent).checkpoint()
+    found = [_compare_texts(rest, docs, ranks, words, percent).where("linked").select("a", "b").checkpoint()]
     while True:
         found.append(members.where("linked").select("a", "b"))
         posted = members.select("family", "a", "linked", "joined", "size", F.size("apart").alias("many"), "half", F.posexplode("keys").alias("place", "key"))
