@@ -188,7 +188,7 @@ def category_monthly_revenue(clean: DataFrame, products: DataFrame) -> DataFrame
         .groupBy("__code", "month")
         .agg(F.sum("v").alias("v"), F.sum("q").alias("q"), F.count(F.lit(1)).alias("n"))
     )
-    catalog = products.select(F.col("StockCode").alias("__code"), "Category")
+    catalog = products.groupBy(F.col("StockCode").alias("__code")).agg(F.min_by("Category", "ProductId").alias("Category"))
     return (
         partial.join(catalog, "__code", "left")
         .groupBy("Category", "month")

@@ -14,6 +14,8 @@ Every output is overwritten, so a rerun replaces the previous results.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from salescast.operators import daily as daily_ops
 from salescast.operators import models
 from salescast.operators.clean import clean_sales
 from salescast.plans import modeling
-from salescast.plans.common import INVOICE_LINES, daily_table, materialize
+from salescast.plans.common import INVOICE_LINES, STORE_ORDERS, daily_table, materialize
 from salescast.sources.files import (
     metadata_bounds,
     read_series_metadata,
@@ -76,17 +78,21 @@ def run_forecast_job(
     roles: SalesRoles | None = None,
     formats: Sequence[str] = SALE_TIME_FORMATS,
     invoice: str = "InvoiceNo",
+    unset_dates: Sequence[str] = (),
 ) -> DataFrame:
     """Run the whole batch job and return one row of test metrics:
     ``rmse``, ``r2``, ``auc`` and ``accuracy``.
 
     A ``schema`` spares CSV input the pass that infers types. ``roles`` names the
     date, quantity and price columns where their names aren't common ones, and
-    ``invoice`` the column whose distinct values are the day's transactions.
+    ``invoice`` the column whose distinct values are the day's transactions. Lines
+    sold on one of ``unset_dates`` (``yyyy-MM-dd``) have no sale time and are dropped.
     """
     if horizon < 1:
         raise ValueError(f"horizon must be at least 1, got {horizon}")
     lines = clean_sales(scan_auto(spark, input_path, schema), roles, formats)
+    if unset_dates:
+        lines = lines.where(~F.to_date("InvoiceDateParsed").isin(*(date.fromisoformat(day) for day in unset_dates)))
     featured = daily_ops.daily_features(daily_ops.daily_totals(lines, invoice=invoice))
     split = materialize(daily_ops.time_split(daily_ops.growth_label(featured)))
 
@@ -128,6 +134,18 @@ def forecast_job(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return run_forecast_job(spark, table_path(tables_dir, INVOICE_LINES), target)
 
 
+def receipts_forecast_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The batch job over the till receipts, all shops as one series.
+
+    A till whose clock was reset writes 1970-01-01, which would stretch the series
+    over decades.
+    """
+    target = output_dir or work_dir(spark, "receipts_forecast_job")
+    roles = SalesRoles(date="OrderDate", quantity="Qty", price="Price")
+    source = table_path(tables_dir, STORE_ORDERS)
+    return run_forecast_job(spark, source, target, roles=roles, invoice="ReceiptId", unset_dates=("1970-01-01",))
+
+
 def read_result(spark: SparkSession, output_dir: str, name: str, source: str | None = None) -> DataFrame:
     """One result table of a finished run, read over all its files with typed columns.
 
@@ -173,6 +191,24 @@ def result_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
     return out
 
 
+def read_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The three prediction tables of a run in one, each named in ``result``.
+
+    Columns that a table doesn't have are NULL in its rows.
+    """
+    names = (LR_TEST_PREDICTIONS, LOGR_TEST_PREDICTIONS, FUTURE_LR_PREDICTIONS)
+    tables = [read_result(spark, output_dir, name).withColumn("result", F.lit(name)) for name in names]
+    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    return together.select("result", "date", "daily_revenue", "prev_revenue", "prediction", "probability")
+
+
+def published_results(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the batch job and read back every prediction that it published."""
+    target = output_dir or work_dir(spark, "forecast_job")
+    forecast_job(spark, tables_dir, target)
+    return read_predictions(spark, target)
+
+
 def actual_vs_predicted(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Actual and predicted revenue of the test days, from a run's published
     daily table and regression predictions, in date order."""

@@ -409,3 +409,16 @@ SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS
 FROM bought JOIN cohorts USING (CustomerID) JOIN sizes USING (cohort)
 GROUP BY cohort, month, cohort_size"""
 )
+
+HOURLY_PROFILE_SQL = (
+    _CLEAN
+    + """,
+span AS (SELECT min(d) AS first_day, max(d) AS last_day FROM clean),
+days AS (
+  SELECT isodow(day) AS day_of_week, count(*) AS days
+  FROM (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS day FROM span) GROUP BY 1)
+SELECT CAST(isodow(c.d) AS INT) AS day_of_week, CAST(hour(c.InvoiceDateParsed) AS INT) AS hour, any_value(days) AS days,
+       CAST(sum(c.v) AS DOUBLE) / any_value(days) AS avg_revenue, count(*) / any_value(days) AS avg_lines
+FROM clean c JOIN days ON days.day_of_week = isodow(c.d)
+GROUP BY 1, 2"""
+)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.functions.parsing import iso_weekday
+from salescast.functions.parsing import iso_weekday, line_value
 from salescast.operators import daily as ops
 from salescast.operators.clean import standard_lines
-from salescast.plans.common import PRODUCTS, STORE_ORDERS, clean_lines, daily_table
+from salescast.operators.customers import product_code
+from salescast.plans.common import PRODUCTS, STORE_ORDERS, clean_lines, daily_table, materialize
 from salescast.sources.tables import read_table
 
 
@@ -127,20 +128,43 @@ def daily_sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_features(daily, keys=("Country",))
 
 
-def lines_with_brand(clean: DataFrame, products: DataFrame) -> DataFrame:
-    """Clean lines with the catalog brand of their stock code.
+def lines_with_catalog(clean: DataFrame, products: DataFrame, column: str) -> DataFrame:
+    """Clean lines with a catalog column of their stock code.
 
-    The line's code is trimmed and upper-cased before matching. The catalog
-    is a dimension table with one row per code, and adaptive execution
-    broadcasts it when its size allows; unmatched lines keep a NULL brand.
+    The line's code is trimmed and upper-cased before matching. Of several products
+    with one code, that with the smallest ``ProductId`` counts, so that no line counts
+    twice. Adaptive execution broadcasts the catalog when its size allows; unmatched
+    lines keep a NULL.
     """
-    catalog = products.select(F.col("StockCode").alias("__code"), F.col("Brand"))
-    keyed = clean.drop("Brand").withColumn("__code", F.upper(F.trim(F.col("StockCode"))))
+    catalog = products.groupBy(F.col("StockCode").alias("__code")).agg(F.min_by(column, "ProductId").alias(column))
+    keyed = clean.drop(column).withColumn("__code", product_code("StockCode"))
     return keyed.join(catalog, "__code", "left").drop("__code")
 
 
+def _daily_by_catalog(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
+    lines = lines_with_catalog(clean_lines(spark, tables_dir), read_table(spark, tables_dir, PRODUCTS), column)
+    return ops.daily_features(ops.daily_totals(lines, keys=(column,)), keys=(column,))
+
+
 def daily_sales_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily feature table of every brand; unmatched lines form the NULL brand."""
-    lines = lines_with_brand(clean_lines(spark, tables_dir), read_table(spark, tables_dir, PRODUCTS))
-    daily = ops.daily_totals(lines, keys=("Brand",))
-    return ops.daily_features(daily, keys=("Brand",))
+    return _daily_by_catalog(spark, tables_dir, "Brand")
+
+
+def category_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily feature table of every product category; unmatched lines form the NULL category."""
+    return _daily_by_catalog(spark, tables_dir, "Category")
+
+
+def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean revenue and lines per weekday and hour, days without sales included.
+
+    Lines are summed per day and hour first, and only those sums are read twice.
+    """
+    sold = F.col("InvoiceDateParsed")
+    hours = clean_lines(spark, tables_dir).groupBy(F.to_date(sold).alias("date"), F.hour(sold).alias("hour"))
+    hours = materialize(hours.agg(F.sum(line_value("Quantity", "UnitPrice")).alias("revenue"), F.count("*").alias("lines")))
+    days = ops.date_spine(ops.series_bounds(hours)).groupBy(iso_weekday("date").alias("day_of_week")).agg(F.count("*").alias("days"))
+    sums = hours.groupBy(iso_weekday("date").alias("day_of_week"), "hour").agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
+    mean = lambda total: (F.col(total).cast("double") / F.col("days")).alias(f"avg_{total}")
+    return sums.join(days, "day_of_week").select("day_of_week", "hour", "days", mean("revenue"), mean("lines"))

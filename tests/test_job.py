@@ -95,3 +95,25 @@ def test_job_over_till_receipts(spark, small_dir, tmp_path):
     lines = clean_sales(read_table(spark, small_dir, "store_orders"))
     want = daily_features(daily_totals(lines, invoice="ReceiptId")).collect()
     assert_rows_match(job.read_result(spark, out, job.DAILY_SALES).collect(), want)
+
+
+def test_predictions_come_back_with_their_own_columns(spark, run):
+    out, _ = run
+    rows = job.read_predictions(spark, out).collect()
+    filled = {name: {c for r in rows if r["result"] == name for c, v in r.asDict().items() if v is not None} for name in job.RESULT_TABLES[1:]}
+    own = {"result", "date", "prediction"}
+    assert filled[job.LR_TEST_PREDICTIONS] == own | {"daily_revenue"}
+    assert filled[job.LOGR_TEST_PREDICTIONS] == own | {"daily_revenue", "prev_revenue", "probability"}
+    assert filled[job.FUTURE_LR_PREDICTIONS] == own
+    assert len({(r["result"], r["date"]) for r in rows}) == len(rows)
+
+
+def test_receipts_series_has_every_shop_and_no_reset_clock(spark, small_dir, tmp_path):
+    metrics = job.receipts_forecast_job(spark, small_dir, str(tmp_path / "run")).collect()
+    assert len(metrics) == 1 and 0 <= metrics[0]["accuracy"] <= 1
+    daily = job.read_result(spark, str(tmp_path / "run"), job.DAILY_SALES).collect()
+    lines = clean_sales(read_table(spark, small_dir, "store_orders")).where("to_date(OrderDate) != '1970-01-01'")
+    expected = {r["date"]: tuple(r) for r in daily_totals(lines, invoice="ReceiptId").collect()}
+    got = {r["date"]: (r["date"], r["daily_revenue"], r["daily_quantity"], r["num_transactions"]) for r in daily}
+    assert min(got) == min(expected) and max(got) == max(expected)
+    assert all(got[day] == row for day, row in expected.items())

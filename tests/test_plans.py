@@ -44,9 +44,11 @@ def test_report_reads_only_needed_columns(spark, small_dir):
 
 
 def test_brand_of_untidy_stock_codes(spark):
-    products = spark.createDataFrame([("A1", "Acme"), ("B2", None), ("C3", "Acme")], "StockCode string, Brand string")
+    products = spark.createDataFrame(
+        [(2, "A1", "Other"), (1, "A1", "Acme"), (3, "B2", None), (5, "B2", "Other"), (4, "C3", "Acme")], "ProductId long, StockCode string, Brand string"
+    )
     lines = [("a1",), ("A1 ",), (" c3",), ("b2",), ("Z9",), (None,)]
-    rows = series.lines_with_brand(spark.createDataFrame(lines, "StockCode string"), products).collect()
+    rows = series.lines_with_catalog(spark.createDataFrame(lines, "StockCode string"), products, "Brand").collect()
     assert {(r["StockCode"], r["Brand"]) for r in rows} == {
         ("a1", "Acme"), ("A1 ", "Acme"), (" c3", "Acme"), ("b2", None), ("Z9", None), (None, None),
     }
@@ -64,3 +66,10 @@ def test_keyed_series_equal_separate_series(spark, small_dir):
     totals = daily.daily_totals(alone, ts="ts", quantity="quantity", price="unit_price", invoice="invoice")
     together = series.daily_sales_by_store(spark, small_dir).where(F.col("StoreId") == store).drop("StoreId")
     assert_rows_match(together.collect(), daily.daily_features(totals).collect())
+
+
+def test_categories_share_out_the_daily_series(spark, small_dir):
+    by_day = series.category_daily_sales(spark, small_dir).groupBy("date").agg(F.sum("daily_quantity").alias("units"))
+    whole = series.daily_sales(spark, small_dir).select("date", F.col("daily_quantity").alias("units"))
+    assert by_day.where("units != 0").exceptAll(whole).isEmpty()
+    assert whole.where("units != 0").exceptAll(by_day).isEmpty()

@@ -30,6 +30,7 @@ CASES = [
     (series.growth_label, sql.GROWTH_LABEL_SQL),
     (series.time_split, sql.TIME_SPLIT_SQL),
     (series.weekday_profile, sql.WEEKDAY_PROFILE_SQL),
+    (series.hourly_profile, sql.HOURLY_PROFILE_SQL),
 ]
 
 
