@@ -12,6 +12,7 @@ from salescast.functions import parsing
 from salescast.functions.columns import resolve_date_column, resolve_measure_columns
 from salescast.functions.parsing import parse_sale_time, price_value, quantity_value
 from salescast.operators.clean import clean_sales, clean_summary, duplicate_lines, quarantine_lines
+from salescast.operators.membership import likely_members
 
 # Made-up sales lines covering each cleaning rule.
 RAW = [
@@ -189,3 +190,12 @@ def test_large_prices_count_and_larger_ones_fail(spark):
     assert rows.agg(value).first()[0] == 4e14 + 0.5
     with pytest.raises(Exception, match="too large"):
         spark.createDataFrame([(1, 1e30)], "q bigint, p double").agg(value).collect()
+
+
+def test_duplicate_lines_shuffle_only_likely_copies(spark):
+    """Rows that occur once are left out before whole rows are shuffled."""
+    df = spark.range(2000).selectExpr("cast(id % 1990 as string) as a", "if(id % 2 = 0, null, id % 1990) as b")
+    hashes = df.groupBy("a", "b").count().where("count > 1").select(F.xxhash64("a", "b"))
+    assert hashes.count() == 10
+    assert 20 <= likely_members(df, F.xxhash64("a", "b"), hashes).count() < 40
+    assert sorted((int(r.a), r.copies) for r in duplicate_lines(df).collect()) == [(i, 2) for i in range(10)]
