@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 # Text form of timestamps in CSV: microseconds kept, no zone.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Rows of a written CSV file, some tens of megabytes of sales lines.
+CSV_FILE_ROWS = 250_000
+
 # Suffixes, compared case-insensitively, that select a reader.
 WORKBOOK_SUFFIXES = (".xlsx", ".xls")
 CSV_SUFFIXES = (".csv",)
@@ -67,14 +70,15 @@ def scan_auto(spark: SparkSession, path: str, schema: T.StructType | str | None
     return scan_parquet(spark, path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, file_rows: int = CSV_FILE_ROWS) -> None:
     """Write a table as CSV with a header row, replacing the folder's content.
 
+    A file holds ``file_rows`` rows at most, since quoted line breaks let only one task read it.
     Quotes are escaped by doubling, empty text is written as ``""`` so it
     reads back as empty text while NULL is written as nothing, surrounding
     spaces are kept and timestamps keep their microseconds.
     """
-    _csv_writer(df.write.mode("overwrite")).csv(path)
+    _csv_writer(df.write.mode("overwrite")).option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def _csv_writer(writer):

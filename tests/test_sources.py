@@ -292,3 +292,13 @@ def test_partner_workbooks_bind_columns_by_their_own_headers(spark):
 def test_partner_workbook_without_a_date_column_fails():
     with pytest.raises(ValueError, match="no date column"):
         list(bound_rows("a.xlsx", _sheet([["Qty", "Price", "When"], [1, 2, 3]])))
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch_dir):
+    """A file is read by one task, so large tables go to many files."""
+    target = os.path.join(scratch_dir, "bounded.csv")
+    files.write_csv(spark.range(0, 1000, 1, 1), target, file_rows=300)
+    back = files.scan_csv(spark, target, "id long")
+    sizes = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in sizes) == [100, 300, 300, 300]
+    assert sorted(r.id for r in back.collect()) == list(range(1000))
