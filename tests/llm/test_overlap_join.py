@@ -9,8 +9,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from salescast.llm import overlap_join
+from salescast.llm import overlap_join, samples
 from salescast.llm.overlap_join import overlap_classes
 from salescast.sources.tables import checkpoint_root
 
@@ -76,3 +77,13 @@ def test_null_and_repeated_keys_and_empty_tables(spark):
     got = sorted(map(tuple, overlap_classes(rows).collect()), key=str)
     assert got == sorted([(3, 46, 3), (3, 1, 3), (None, 46, None), (5, 47, 3), (1, 0, 1)], key=str)
     assert overlap_classes(rows.limit(0)).count() == 0
+
+
+def test_many_picked_keys_shuffle_no_rows(spark, monkeypatch):
+    checkpoint_root(spark)
+    monkeypatch.setattr(samples, "BROADCAST_KEYS", 10)
+    rows = spark.range(5000).withColumn("body", F.lit("text"))
+    found = samples.picked(rows, spark.range(0, 5000, 50))
+    assert {r.id for r in found.collect()} >= set(range(0, 5000, 50)) and found.count() < 110
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
